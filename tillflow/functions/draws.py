@@ -18,7 +18,8 @@ _TWO_POW_32 = 4294967296.0
 
 def uniform(seed: int | str, name: str, *keys: Column | str) -> Column:
     parts = [F.lit(str(seed)), F.lit(name)]
-    parts += [(F.col(k) if isinstance(k, str) else k).cast("string") for k in keys]
+    # A null key is spelled as a marker so that it cannot merge with a neighbour.
+    parts += [F.coalesce((F.col(k) if isinstance(k, str) else k).cast("string"), F.lit("\u2205")) for k in keys]
     digest = F.md5(F.concat_ws(":", *parts))
     head = F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
     return head / F.lit(_TWO_POW_32)
