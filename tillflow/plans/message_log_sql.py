@@ -260,3 +260,21 @@ SELECT "partition", "offset", shopId, transactionTimestamp, timestamp,
        (epoch_us(transactionTimestamp) - epoch_us(timestamp)) / 1e6 AS ahead_s
 FROM sales WHERE epoch_us(transactionTimestamp) - epoch_us(timestamp) > 60000000
 """
+
+DATABLE_SALES_WITH_ARRIVAL_SQL = f"""
+WITH {DECODED_SALE_MESSAGES_CTE}
+SELECT "partition", "offset", timestamp, transactionTimestamp, shopId, productId, amount, totalCost FROM sales
+"""
+
+LOG_AND_EXPORT_MINUTE_REVENUE_SQL = f"""
+WITH {DECODED_SALE_MESSAGES_CTE},
+both_sources AS (
+  SELECT transactionTimestamp, shopId, totalCost FROM sales
+  UNION ALL
+  SELECT transactionTimestamp, shopId, totalCost FROM sale_records WHERE transactionTimestamp IS NOT NULL
+)
+SELECT {_bucket('transactionTimestamp', 60_000_000)} AS window_start,
+       {_bucket('transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE AS window_end,
+       shopId, sum(totalCost) AS total_cost, count(*) AS txn_count
+FROM both_sources GROUP BY ALL
+"""

@@ -241,3 +241,22 @@ SELECT l_orderkey, l_linenumber, l_partkey, l_quantity, p_retailprice AS unit_pr
        p_retailprice * l_quantity AS line_total
 FROM lineitem LEFT JOIN part ON l_partkey = p_partkey
 """
+
+EVENTS_LATE_REPLAY_SQL = f"""
+WITH {EVENT_SALES_CTE},
+n AS (SELECT count(*) AS n FROM events),
+arrivals AS (
+  SELECT s.*, least(4, event_id // (n.n // 5)
+                       + CASE WHEN event_id % 42 = 0 THEN 1 + (event_id // 42) % 2 ELSE 0 END) AS b
+  FROM sales s, n WHERE transactionTimestamp IS NOT NULL
+),
+kept AS (
+  SELECT * FROM arrivals a
+  WHERE coalesce({_ntz_bucket('a.transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE
+                 > (SELECT max(p.transactionTimestamp) - INTERVAL 5 MINUTE FROM arrivals p WHERE p.b <= a.b - 2), true)
+)
+SELECT {_ntz_bucket('transactionTimestamp', 60_000_000)} AS window_start,
+       {_ntz_bucket('transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE AS window_end, shopId,
+       CAST(sum(CAST(totalCost AS DECIMAL(18,2))) AS DOUBLE) AS total_cost, count(*) AS txn_count
+FROM kept GROUP BY ALL
+"""
