@@ -20,7 +20,8 @@ from tillflow.operators.rollup import bucket_totals, revenue_totals, sliding_tot
 from tillflow.plans.storage import replace_table
 from tillflow.session import table_path
 from tillflow.sources.messages import (POSITION, SALE_TOPIC, classified_messages, datable_sales,
-                                       decoded_messages, read_topic, select_topic, unique_messages)
+                                       decoded_messages, read_topic, select_topic, spread_by_position,
+                                       unique_messages)
 from tillflow.sources.tables import read_table
 
 CLEAN_TOPIC = "shops_records_clean"
@@ -82,10 +83,11 @@ def dedup_replayed_messages(spark: SparkSession, tables_dir: str, table: str | N
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
     """Sales resent by producers: identical payload bytes at two or more offsets."""
-    log = select_topic(_log(spark, tables_dir), topic)
+    log = spread_by_position(select_topic(_log(spark, tables_dir), topic))
     decoded = decode_sales_with_outcome(log, "value", keep=(*POSITION, "timestamp", "value"))
-    datable = (decoded.filter(F.col("transactionTimestamp").isNotNull())
-               .select(*POSITION, "timestamp", "value").dropDuplicates(list(POSITION)))
+    datable = (decoded.select(*POSITION, "timestamp", "value", "transactionTimestamp")
+               .dropDuplicates(list(POSITION)).filter(F.col("transactionTimestamp").isNotNull())
+               .drop("transactionTimestamp"))
     return quality.repeated_payloads(datable)
 
 
@@ -291,8 +293,13 @@ def clock_skew_report(spark: SparkSession, tables_dir: str, allowance_s: float =
             .select(*POSITION, "shopId", "transactionTimestamp", "timestamp", "ahead_s"))
 
 
-def event_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Per shop: approximate median, 90th and 99th percentile of arrival lag, exact min and max."""
+def event_lag_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1_000) -> DataFrame:
+    """Per shop: approximate median, 90th and 99th percentile of arrival lag, exact min and max.
+
+    Quantiles come from a mergeable sketch (``percentile_approx``) combined per
+    task before the shuffle; ``accuracy`` 1,000 bounds the rank error by 0.1%
+    of each shop's messages.
+    """
     sales = datable_sales(_log(spark, tables_dir), carry=("timestamp",),
                           fields=("transactionTimestamp", "shopId"))
     lag = seconds_between("timestamp", "transactionTimestamp")
