@@ -59,12 +59,17 @@ def shop_minute_revenue_stream(spark: SparkSession, tables_dir: str, work: str |
     return spark.read.parquet(table)
 
 
+def replay_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
+    """Envelope files landing anywhere under ``source_dir``, oldest first, read once each."""
+    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(source_dir)
+
+
 def resume_complete_totals(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
     """Run (or resume) the complete-mode consumer over the replay files in ``source_dir``."""
-    envelopes = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if max_files:
-        envelopes = envelopes.option("maxFilesPerTrigger", str(max_files))
-    _, table = run_complete_totals(envelopes.parquet(source_dir), work)
+    _, table = run_complete_totals(replay_stream(spark, source_dir, max_files), work)
     return spark.read.parquet(table)
 
 
@@ -102,9 +107,7 @@ def run_update_sale_totals(sales: DataFrame, work: str, watermark: str = "5 minu
 def update_totals_from_files(spark: SparkSession, source_dir: str, work: str, max_files: int = 1,
                              watermark: str = "5 minutes") -> DataFrame:
     """Update-mode consumer over replay files in ``source_dir``, ``max_files`` per micro-batch."""
-    envelopes = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", str(max_files))
-                 .parquet(source_dir))
-    _, table = run_update_totals(envelopes, work, watermark)
+    _, table = run_update_totals(replay_stream(spark, source_dir, max_files), work, watermark)
     return merge.read_totals(spark, table, TOTAL_COLUMNS)
 
 
@@ -153,11 +156,9 @@ def minute_totals_merge_stream(spark: SparkSession, tables_dir: str, work: str |
 
 
 def merge_stream_from_files(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
-    envelopes = spark.readStream.schema(ENVELOPE_SCHEMA)
-    if max_files:
-        envelopes = envelopes.option("maxFilesPerTrigger", str(max_files))
+    """Run (or resume) the merging stream over the replay files in ``source_dir``."""
     table = f"{work}/totals"
-    run_merge_stream(envelopes.parquet(source_dir), table, f"{work}/checkpoint")
+    run_merge_stream(replay_stream(spark, source_dir, max_files), table, f"{work}/checkpoint")
     return merge.read_totals(spark, table, TOTAL_COLUMNS)
 
 
