@@ -110,7 +110,7 @@ def test_update_table_keeps_latest_emission(spark, trace_landing):
     work = tempfile.mkdtemp(prefix="trace-table-")
     _, table = streams.run_update_totals(_stream(spark, trace_landing), work)
     rows = sorted((r.window_start.strftime("%H:%M"), r.shopId, r.total_cost, r.txn_count)
-                  for r in merge.read_totals(spark, table, streams.TOTAL_COLUMNS).collect())
+                  for r in streams.latest_totals(spark, table).collect())
     assert ("08:50", 1, 100.0, 3) in rows and ("08:51", 1, 106.0, 3) in rows and ("08:52", 1, 160.0, 3) in rows
     assert len(rows) == 8
 

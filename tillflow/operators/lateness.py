@@ -18,6 +18,10 @@ built bottom-up instead:
    volume);
 4. join the per-timestamp watermark back to the messages.
 
+The messages and the per-instant maxima feed several branches, so both are
+written once to the shared folder and read back, instead of re-parsing the
+log for every branch.
+
 The day and minute tables grow with the time span, not with data volume;
 adaptive execution broadcasts them at run time when their shuffled size is
 small, and keeps a shuffle join otherwise.
@@ -29,6 +33,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.timecols import duration_us, floor_time, shift_time
+from tillflow.plans.storage import materialize
 
 _BEFORE = (Window.unboundedPreceding, -1)
 
@@ -45,9 +50,9 @@ def event_time_prefix(sales: DataFrame, arrival_col: str = "timestamp",
       greatest event time of arrivals before ``minute`` and before
       ``minute + 1 minute``.
     """
-    per_instant = (sales.groupBy(F.col(arrival_col).alias("arrival"))
-                   .agg(F.max(event_col).alias("latest"))
-                   .withColumn("minute", floor_time("arrival", "1 minute")))
+    per_instant = materialize(sales.groupBy(F.col(arrival_col).alias("arrival"))
+                              .agg(F.max(event_col).alias("latest"))
+                              .withColumn("minute", floor_time("arrival", "1 minute")), "arrival-maxima")
     per_minute = per_instant.groupBy("minute").agg(F.max("latest").alias("minute_latest"))
     per_minute = per_minute.withColumn("day", floor_time("minute", "1 day"))
     per_day = per_minute.groupBy("day").agg(F.max("minute_latest").alias("day_latest"))
@@ -68,30 +73,43 @@ def event_time_prefix(sales: DataFrame, arrival_col: str = "timestamp",
     return instants, minutes
 
 
-def arrival_watermarks(sales: DataFrame, delay: str = "5 minutes", arrival_col: str = "timestamp",
-                       event_col: str = "transactionTimestamp", window: str = "1 minute") -> DataFrame:
-    """Each message with ``window_end``, the ``watermark`` in force at its arrival and ``late``.
+def _window_end(event_col: str, window: str):
+    return shift_time(floor_time(event_col, window), window)
+
+
+def arrival_frames(sales: DataFrame, delay: str = "5 minutes", arrival_col: str = "timestamp",
+                   event_col: str = "transactionTimestamp", window: str = "1 minute") -> tuple[DataFrame, DataFrame]:
+    """``(audited, per_minute)``: each message with its watermark and lateness, and the minute prefix table.
 
-    ``late`` is true exactly when the message's event-time window ended at or
+    ``audited`` adds ``window_end``, the ``watermark`` in force at arrival and
+    ``late`` - true exactly when the message's event-time window ended at or
     before the watermark; a row older than the watermark is not late while its
     window is open.
     """
-    instants, _ = event_time_prefix(sales, arrival_col, event_col)
+    sales = materialize(sales, "arrivals")
+    instants, minutes = event_time_prefix(sales, arrival_col, event_col)
     joined = sales.join(instants.select(F.col("arrival").alias(arrival_col), "seen_before"), arrival_col)
-    window_end = shift_time(floor_time(event_col, window), window)
     watermark = shift_time("seen_before", -duration_us(delay))
-    return (joined.withColumn("window_end", window_end)
-            .withColumn("watermark", watermark)
-            .withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
-            .drop("seen_before"))
+    audited = (joined.withColumn("window_end", _window_end(event_col, window))
+               .withColumn("watermark", watermark)
+               .withColumn("late", F.coalesce(F.col("window_end") <= F.col("watermark"), F.lit(False)))
+               .drop("seen_before"))
+    return audited, minutes
+
+
+def arrival_watermarks(sales: DataFrame, delay: str = "5 minutes", arrival_col: str = "timestamp",
+                       event_col: str = "transactionTimestamp", window: str = "1 minute") -> DataFrame:
+    """Each message with ``window_end``, the ``watermark`` in force at its arrival and ``late``."""
+    return arrival_frames(sales, delay, arrival_col, event_col, window)[0]
 
 
 def late_counts_by_delay(sales: DataFrame, delays_minutes: list[int], arrival_col: str = "timestamp",
                          event_col: str = "transactionTimestamp", window: str = "1 minute") -> DataFrame:
     """For each candidate delay, how many messages a watermark of that delay would call late."""
+    sales = materialize(sales, "arrivals")
     instants, _ = event_time_prefix(sales, arrival_col, event_col)
     joined = sales.join(instants.select(F.col("arrival").alias(arrival_col), "seen_before"), arrival_col)
-    window_end = shift_time(floor_time(event_col, window), window)
+    window_end = _window_end(event_col, window)
     flags = [F.sum(F.when(window_end <= shift_time("seen_before", -d * 60_000_000), 1).otherwise(0))
              .alias(f"late_{d}") for d in delays_minutes]
     counts = joined.agg(F.count(F.lit(1)).alias("messages"), *flags)

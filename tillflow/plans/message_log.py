@@ -265,12 +265,10 @@ def late_row_summary(spark: SparkSession, tables_dir: str, delay: str = LATE_DEL
 
 def watermark_timeline(spark: SparkSession, tables_dir: str, delay: str = LATE_DELAY) -> DataFrame:
     """Minute by minute of broker time: arrivals, event-time progress, watermark and late arrivals."""
-    sales = _arrivals(spark, tables_dir)
-    audited = lateness.arrival_watermarks(sales, delay)
+    audited, minutes = lateness.arrival_frames(_arrivals(spark, tables_dir), delay)
     per_minute = audited.groupBy(floor_time("timestamp", "1 minute").alias("minute")).agg(
         F.count(F.lit(1)).alias("arrivals"),
         F.sum(F.when(F.col("late"), 1).otherwise(0)).cast("bigint").alias("late_arrivals"))
-    _, minutes = lateness.event_time_prefix(sales)
     joined = per_minute.join(minutes.select("minute", "seen_through_minute"), "minute")
     return joined.select("minute", "arrivals", F.col("seen_through_minute").alias("max_event_time"),
                          shift_time("seen_through_minute", -duration_us(delay)).alias("watermark"),

@@ -7,7 +7,7 @@ an equal sale); the validation and de-duplication jobs count copies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.codec import SALE_FIELDS, sale_json
@@ -134,41 +134,40 @@ def conditional_product_assignment(spark: SparkSession, tables_dir: str, seed: i
 
 
 def observed_vs_declared_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How often each shop, product-within-shop and basket size occurs versus the declared weights."""
+    """How often each shop, product-within-shop and basket size occurs versus the declared weights.
+
+    Observed counts and declared weights are stacked into one frame, combined
+    per (dist, given, value), and each distribution's row count and weight
+    total come from a window over its own rows - no joins.
+    """
     records = _records(spark, tables_dir)
-    shop_w = read_table(spark, tables_dir, "shop_weights")
-    prod_w = read_table(spark, tables_dir, "product_weights")
-    amount_w = read_table(spark, tables_dir, "amount_weights")
-    null_given = F.lit(None).cast("bigint")
-
-    def compare(dist, observed, declared):
-        # observed: given, value, observed; declared: given, value, weight
-        n = observed.groupBy("given").agg(F.sum("observed").alias("n"))
-        totals = declared.groupBy("given").agg(F.sum("weight").alias("total"))
-        both = observed.join(declared, ["given", "value"], "full")
-        both = both.join(n, "given", "left").join(totals, "given", "left")
-        has_dist = F.col("total").isNotNull()
-        expected = (F.when(~has_dist, F.lit(None).cast("double"))
-                    .when(F.col("weight").isNull(), F.lit(0.0))
-                    .otherwise(F.coalesce(F.col("n"), F.lit(0)) * F.col("weight") / F.col("total")))
-        return both.select(F.lit(dist).alias("dist"), F.col("given").cast("bigint").alias("given"),
-                           F.col("value").cast("bigint").alias("value"),
-                           F.coalesce(F.col("observed"), F.lit(0)).cast("bigint").alias("observed"),
-                           expected.alias("expected"))
-
-    def observed(rows, given, value):
-        return rows.groupBy(given.alias("given"), F.col(value).cast("bigint").alias("value")).agg(
-            F.count(F.lit(1)).alias("observed"))
-
-    # A sentinel stands in for the null "given" of single distributions so that joins match it.
-    sentinel = F.lit(-1).cast("bigint")
-    shop_obs = observed(records.filter(F.col("shopId").isNotNull()), sentinel, "shopId")
-    shop_dec = shop_w.select(sentinel.alias("given"), F.col("shopId").alias("value"), "weight")
-    amount_obs = observed(records.filter(F.col("amount").isNotNull()), sentinel, "amount")
-    amount_dec = amount_w.select(sentinel.alias("given"), F.col("amount").alias("value"), "weight")
-    prod_obs = observed(records.filter(F.col("shopId").isNotNull() & F.col("productId").isNotNull()),
-                        F.col("shopId").cast("bigint"), "productId")
-    prod_dec = prod_w.select(F.col("shopId").alias("given"), F.col("productId").alias("value"), "weight")
-    single = compare("shop", shop_obs, shop_dec).unionByName(compare("amount", amount_obs, amount_dec))
-    single = single.withColumn("given", null_given)
-    return single.unionByName(compare("product", prod_obs, prod_dec))
+    no_given = F.lit(None).cast("bigint")
+
+    def observed(dist, rows, given, value):
+        return rows.groupBy(F.lit(dist).alias("dist"), given.alias("given"),
+                            F.col(value).cast("bigint").alias("value")).agg(
+            F.count(F.lit(1)).alias("observed"), F.lit(None).cast("double").alias("weight"))
+
+    def declared(dist, table, given, value):
+        weights = read_table(spark, tables_dir, table)
+        return weights.select(F.lit(dist).alias("dist"), given.alias("given"),
+                              F.col(value).cast("bigint").alias("value"), F.lit(0).cast("bigint").alias("observed"),
+                              F.col("weight").cast("double").alias("weight"))
+
+    stacked = (observed("shop", records.filter(F.col("shopId").isNotNull()), no_given, "shopId")
+               .unionByName(observed("amount", records.filter(F.col("amount").isNotNull()), no_given, "amount"))
+               .unionByName(observed("product", records.filter(F.col("shopId").isNotNull()
+                                                                & F.col("productId").isNotNull()),
+                                     F.col("shopId").cast("bigint"), "productId"))
+               .unionByName(declared("shop", "shop_weights", no_given, "shopId"))
+               .unionByName(declared("amount", "amount_weights", no_given, "amount"))
+               .unionByName(declared("product", "product_weights", F.col("shopId").cast("bigint"), "productId")))
+    combined = stacked.groupBy("dist", "given", "value").agg(
+        F.sum("observed").cast("bigint").alias("observed"), F.sum("weight").alias("weight"))
+    dist = Window.partitionBy("dist", "given")
+    n = F.sum("observed").over(dist)
+    total = F.sum("weight").over(dist)
+    expected = (F.when(total.isNull(), F.lit(None).cast("double"))
+                .when(F.col("weight").isNull(), F.lit(0.0))
+                .otherwise(n * F.col("weight") / total))
+    return combined.select("dist", "given", "value", "observed", expected.alias("expected"))

@@ -20,3 +20,16 @@ def append_table(df: DataFrame, path: str) -> None:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared folder and read it back.
+
+    Used where several branches of a plan need the same expensive input
+    (decoded messages): they then read narrow Parquet instead of each
+    re-parsing the source, and lineage is cut at this point.
+    """
+    from tillflow.session import run_folder
+    path = f"{run_folder(df.sparkSession, name)}/data"
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

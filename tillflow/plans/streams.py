@@ -77,29 +77,33 @@ def run_update_totals(envelopes: DataFrame, work: str, watermark: str = "5 minut
                       preview_rows: int = 0, processing_time: str | None = None):
     """The consumer in update output mode, with late rows past the watermark dropped.
 
-    Each micro-batch's changed groups replace their stored rows, so the table
-    holds every group's latest emission.
+    Each micro-batch's changed groups are stored in a changelog keyed by batch
+    id; :func:`latest_totals` gives every group's latest emission.
     """
-    table = f"{work}/totals"
+    table = f"{work}/changes"
     totals = consumer.consumer_totals(envelopes, watermark=watermark)
 
     def write(batch, batch_id):
-        merge.merge_totals(batch.sparkSession, consumer.flat_totals(batch), table, batch_id,
-                           TOTAL_KEYS, ["total_cost"], ["txn_count"], how="replace")
+        merge.append_changes(consumer.flat_totals(batch), table, batch_id)
     sink = runner.with_preview(write, preview_rows) if preview_rows else write
     query = runner.run(totals, sink, f"{work}/checkpoint", mode="update", processing_time=processing_time)
     return query, table
 
 
+def latest_totals(spark: SparkSession, changelog: str) -> DataFrame:
+    """Every group's latest update-mode emission from a totals changelog."""
+    latest = merge.latest_changes(spark, changelog, TOTAL_KEYS, ["total_cost", "txn_count"])
+    return latest.select(*TOTAL_COLUMNS)
+
+
 def run_update_sale_totals(sales: DataFrame, work: str, watermark: str = "5 minutes",
                            cost_col: str = "totalCost", processing_time: str | None = None):
-    """Update-mode per-shop minute totals over a stream of typed sales; latest emission per group kept."""
-    table = f"{work}/totals"
+    """Update-mode per-shop minute totals over a stream of typed sales, stored as a changelog."""
+    table = f"{work}/changes"
     totals = streaming_revenue_totals(sales, watermark=watermark, cost_col=cost_col)
 
     def write(batch, batch_id):
-        merge.merge_totals(batch.sparkSession, flatten_window(batch).select(*TOTAL_COLUMNS), table, batch_id,
-                           TOTAL_KEYS, ["total_cost"], ["txn_count"], how="replace")
+        merge.append_changes(flatten_window(batch).select(*TOTAL_COLUMNS), table, batch_id)
     query = runner.run(totals, write, f"{work}/checkpoint", mode="update", processing_time=processing_time)
     return query, table
 
@@ -108,7 +112,7 @@ def update_totals_from_files(spark: SparkSession, source_dir: str, work: str, ma
                              watermark: str = "5 minutes") -> DataFrame:
     """Update-mode consumer over replay files in ``source_dir``, ``max_files`` per micro-batch."""
     _, table = run_update_totals(replay_stream(spark, source_dir, max_files), work, watermark)
-    return merge.read_totals(spark, table, TOTAL_COLUMNS)
+    return latest_totals(spark, table)
 
 
 def shop_minute_revenue_update_stream(spark: SparkSession, tables_dir: str, work: str | None = None,
@@ -116,7 +120,7 @@ def shop_minute_revenue_update_stream(spark: SparkSession, tables_dir: str, work
     """The watermark experiment on the stored log: update output, late rows dropped."""
     work = _work(spark, "shop_minute_revenue_update_stream", work)
     _, table = run_update_totals(message_stream(spark, tables_dir), work, preview_rows=preview_rows)
-    return merge.read_totals(spark, table, TOTAL_COLUMNS)
+    return latest_totals(spark, table)
 
 
 def console_preview(spark: SparkSession, tables_dir: str, rows: int = 20, work: str | None = None) -> DataFrame:

@@ -45,16 +45,22 @@ def _log_path(table: str) -> str:
     return f"{table}_commits"
 
 
+def _batch_log(table: str, batch_id: str) -> str:
+    # One folder per batch id keeps the check independent of how many batches ran before.
+    safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in batch_id)
+    return f"{_log_path(table)}/batch={safe}"
+
+
 def _states(spark: SparkSession, table: str, batch_id: str) -> set[str]:
-    log = _read_or_none(spark, _log_path(table))
+    log = _read_or_none(spark, _batch_log(table, batch_id))
     if log is None:
         return set()
-    return {r["state"] for r in log.filter(F.col("batch_id") == batch_id).select("state").distinct().collect()}
+    return {r["state"] for r in log.select("state").distinct().collect()}
 
 
 def _log(spark: SparkSession, table: str, batch_id: str, state: str) -> None:
     row = spark.createDataFrame([(batch_id, state)], "batch_id string, state string")
-    row.coalesce(1).write.mode("append").parquet(_log_path(table))
+    row.coalesce(1).write.mode("append").parquet(_batch_log(table, batch_id))
 
 
 def _add(a: str, b: str):
@@ -110,7 +116,8 @@ def merge_totals(spark: SparkSession, batch: DataFrame, table: str, batch_id: st
         finally:
             new.unpersist()
         _log(spark, table, batch_id, "staged")
-    staged = spark.read.parquet(staging)
+    # Rebalancing lets adaptive execution write right-sized files per touched day.
+    staged = spark.read.parquet(staging).hint("rebalance", PARTITION_COL)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION_COL).parquet(table))
     _log(spark, table, batch_id, "applied")
@@ -118,3 +125,23 @@ def merge_totals(spark: SparkSession, batch: DataFrame, table: str, batch_id: st
 
 def read_totals(spark: SparkSession, table: str, columns: list[str]) -> DataFrame:
     return spark.read.parquet(table).select(*columns)
+
+
+# --- changelogs of update output -----------------------------------------------------------------
+
+def append_changes(batch: DataFrame, changelog: str, batch_id: int) -> None:
+    """Store one micro-batch of update output under its batch id (a re-run rewrites the same folder)."""
+    batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+
+
+def latest_changes(spark: SparkSession, changelog: str, keys: list[str], values: list[str]) -> DataFrame:
+    """Each key's row from the latest micro-batch that emitted it.
+
+    Update output re-emits a group with its cumulative values whenever it
+    changes, so the latest emission is the group's current value.  Resolving
+    it is an ordinary aggregation (combined per task before the shuffle).
+    """
+    changes = spark.read.parquet(changelog)
+    latest = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*[F.col(v) for v in values]), F.col("batch_id")).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{v}").alias(v) for v in values])
