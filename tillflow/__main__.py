@@ -40,9 +40,11 @@ def consumer(args) -> None:
         query = (flat.writeStream.outputMode(args.mode).format("console").option("truncate", False)
                  .option("numRows", 20).option("checkpointLocation", f"{work}/checkpoint").start())
     elif args.mode == "update":
-        query, _ = streams.run_update_totals(envelopes, work, preview_rows=20, processing_time=args.trigger)
+        query, _ = streams.run_update_totals(envelopes, work, preview_rows=20, processing_time=args.trigger,
+                                             dedup=False)
     else:
-        query, _ = streams.run_complete_totals(envelopes, work, preview_rows=20, processing_time=args.trigger)
+        query, _ = streams.run_complete_totals(envelopes, work, preview_rows=20, processing_time=args.trigger,
+                                               dedup=False)
     query.awaitTermination()
 
 

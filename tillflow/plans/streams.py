@@ -38,10 +38,15 @@ def message_stream(spark: SparkSession, tables_dir: str, max_files: int | None =
 # --- the consumer ------------------------------------------------------------------------------
 
 def run_complete_totals(envelopes: DataFrame, work: str, preview_rows: int = 0,
-                        processing_time: str | None = None):
-    """The consumer in complete output mode; the table holds the latest complete result."""
+                        processing_time: str | None = None, dedup: bool = True):
+    """The consumer in complete output mode; the table holds the latest complete result.
+
+    ``dedup`` keeps each log position once (needed for stored replays; a Kafka
+    source delivers each offset once, so its consumers can turn it off and
+    keep no de-duplication state).
+    """
     table = f"{work}/totals"
-    totals = consumer.consumer_totals(envelopes)
+    totals = consumer.consumer_totals(envelopes, dedup=dedup)
 
     def write(batch, batch_id):
         consumer.flat_totals(batch).write.mode("overwrite").parquet(table)
@@ -74,14 +79,14 @@ def resume_complete_totals(spark: SparkSession, source_dir: str, work: str, max_
 
 
 def run_update_totals(envelopes: DataFrame, work: str, watermark: str = "5 minutes",
-                      preview_rows: int = 0, processing_time: str | None = None):
+                      preview_rows: int = 0, processing_time: str | None = None, dedup: bool = True):
     """The consumer in update output mode, with late rows past the watermark dropped.
 
     Each micro-batch's changed groups are stored in a changelog keyed by batch
     id; :func:`latest_totals` gives every group's latest emission.
     """
     table = f"{work}/changes"
-    totals = consumer.consumer_totals(envelopes, watermark=watermark)
+    totals = consumer.consumer_totals(envelopes, watermark=watermark, dedup=dedup)
 
     def write(batch, batch_id):
         merge.append_changes(consumer.flat_totals(batch), table, batch_id)
