@@ -1,4 +1,4 @@
-"""Message-log jobs against their reference SQL in DuckDB, on the sf0.01 and odd tables."""
+"""Message-log jobs against their expected-result SQL in DuckDB, on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from tillflow.plans import message_log as ml
 from tillflow.plans import message_log_sql as sql
 
 CASES = [
-    # job, reference SQL, columns, key columns
+    # job, expected-result SQL, columns, key columns
     (ml.read_sale_topic, sql.SALE_TOPIC_SQL,
      ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"], ["partition", "offset"]),
     (ml.message_payload_text, sql.MESSAGE_PAYLOAD_TEXT_SQL, ["partition", "offset", "value"], ["partition", "offset"]),
@@ -74,13 +74,13 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,reference,columns,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder_name, job, reference, columns, keys):
+@pytest.mark.parametrize("job,expected,columns,keys", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_expected_sql(spark, data_root, folder_name, job, expected, columns, keys):
     import os
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")
     con = duck_for(folder)
     got = spark_rows(job(spark, folder), columns)
-    want = duck_rows(con, reference, columns)
+    want = duck_rows(con, expected, columns)
     assert_same_rows(got, want, [columns.index(k) for k in keys], label=job.__name__)

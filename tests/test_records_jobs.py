@@ -1,4 +1,4 @@
-"""Sale-export, producer and shared-event jobs against their reference SQL in DuckDB."""
+"""Sale-export, producer and shared-event jobs against their expected-result SQL in DuckDB."""
 
 from __future__ import annotations
 
@@ -43,12 +43,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,reference,columns,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_root, folder_name, job, reference, columns, keys):
+@pytest.mark.parametrize("job,expected,columns,keys", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_expected_sql(spark, data_root, folder_name, job, expected, columns, keys):
     folder = os.path.join(data_root, folder_name)
     if not os.path.isdir(folder):
         pytest.skip(f"no {folder_name} tables")
     con = duck_for(folder)
     got = spark_rows(job(spark, folder), columns)
-    want = duck_rows(con, reference, columns)
+    want = duck_rows(con, expected, columns)
     assert_same_rows(got, want, [columns.index(k) for k in keys] if keys else None, label=job.__name__)

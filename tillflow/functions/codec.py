@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 # The five sale fields, in wire order.
 SALE_FIELDS = ("transactionTimestamp", "shopId", "productId", "amount", "totalCost")
 
-# Decoded sale schema: the declared contract of a sale message.
+# Decoded sale schema: the declared shape of a sale message.
 SALE_SCHEMA = T.StructType([
     T.StructField("transactionTimestamp", T.TimestampType(), True),
     T.StructField("shopId", T.IntegerType(), True),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the message-log jobs.
+"""Expected-result SQL (DuckDB dialect) for the message-log jobs.
 
 Each constant states what one job returns, over views named after the tables
 (``sale_messages``, ``product_prices``).  The tests run them in DuckDB and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the sale-export, producer and event jobs.
+"""Expected-result SQL (DuckDB dialect) for the sale-export, producer and event jobs.
 
 Views are named after the tables.  Draws use the same MD5 uniform as
 :mod:`tillflow.functions.draws` (seed 42), so drawn values are comparable
@@ -200,7 +200,7 @@ SELECT *, entries > 0 AND total_weight > 0 AND negative_weights = 0 AND unpriced
 """
 
 
-def _ntz_bucket(expr: str, step_us: int) -> str:
+def ntz_bucket_sql(expr: str, step_us: int) -> str:
     us = f"epoch_us({expr})"
     return f"make_timestamp(({us}) - ((({us}) % {step_us}) + {step_us}) % {step_us})"
 
@@ -215,16 +215,16 @@ sales AS (
 
 EVENTS_MINUTE_REVENUE_SQL = f"""
 WITH {EVENT_SALES_CTE}
-SELECT {_ntz_bucket('transactionTimestamp', 60_000_000)} AS window_start,
-       {_ntz_bucket('transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE AS window_end, shopId,
+SELECT {ntz_bucket_sql('transactionTimestamp', 60_000_000)} AS window_start,
+       {ntz_bucket_sql('transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE AS window_end, shopId,
        CAST(sum(CAST(totalCost AS DECIMAL(18,2))) AS DOUBLE) AS total_cost, count(*) AS txn_count
 FROM sales WHERE transactionTimestamp IS NOT NULL GROUP BY ALL
 """
 
 EVENTS_HOUR_REVENUE_SQL = f"""
 WITH {EVENT_SALES_CTE}
-SELECT {_ntz_bucket('transactionTimestamp', 3_600_000_000)} AS window_start,
-       {_ntz_bucket('transactionTimestamp', 3_600_000_000)} + INTERVAL 1 HOUR AS window_end, shopId,
+SELECT {ntz_bucket_sql('transactionTimestamp', 3_600_000_000)} AS window_start,
+       {ntz_bucket_sql('transactionTimestamp', 3_600_000_000)} + INTERVAL 1 HOUR AS window_end, shopId,
        CAST(sum(CAST(totalCost AS DECIMAL(18,2))) AS DOUBLE) AS total_cost, count(*) AS txn_count
 FROM sales WHERE transactionTimestamp IS NOT NULL GROUP BY ALL
 """
@@ -241,22 +241,3 @@ SELECT l_orderkey, l_linenumber, l_partkey, l_quantity, p_retailprice AS unit_pr
        p_retailprice * l_quantity AS line_total
 FROM lineitem LEFT JOIN part ON l_partkey = p_partkey
 """
-
-EVENTS_LATE_REPLAY_SQL = f"""
-WITH {EVENT_SALES_CTE},
-n AS (SELECT count(*) AS n FROM events),
-arrivals AS (
-  SELECT s.*, least(4, event_id // (n.n // 5)
-                       + CASE WHEN event_id % 42 = 0 THEN 1 + (event_id // 42) % 2 ELSE 0 END) AS b
-  FROM sales s, n WHERE transactionTimestamp IS NOT NULL
-),
-kept AS (
-  SELECT * FROM arrivals a
-  WHERE coalesce({_ntz_bucket('a.transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE
-                 > (SELECT max(p.transactionTimestamp) - INTERVAL 5 MINUTE FROM arrivals p WHERE p.b <= a.b - 2), true)
-)
-SELECT {_ntz_bucket('transactionTimestamp', 60_000_000)} AS window_start,
-       {_ntz_bucket('transactionTimestamp', 60_000_000)} + INTERVAL 1 MINUTE AS window_end, shopId,
-       CAST(sum(CAST(totalCost AS DECIMAL(18,2))) AS DOUBLE) AS total_cost, count(*) AS txn_count
-FROM kept GROUP BY ALL
-"""

@@ -7,7 +7,7 @@ of the log) is passed on once by streaming de-duplication on
 
 Output modes:
 
-* ``complete`` - the reference behaviour: the watermark is declared but no
+* ``complete`` - the classic consumer: the watermark is declared but no
   row is dropped and no state is evicted; every micro-batch re-emits all
   groups.  State grows with the number of (minute, shop) groups.
 * ``update`` - each micro-batch emits only the groups it changed; rows whose
