@@ -43,7 +43,8 @@ def compile_intervals(weights: DataFrame, value_col: str, given_col: str | None
         F.sum(exact).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_through"),
         F.sum(exact).over(part).alias("_total"),
         F.row_number().over(part.orderBy(F.col("seq").desc(), F.col("value").desc())).alias("_from_end"))
-    total = F.col("_total").cast("double")
+    # A distribution without positive total has no intervals to draw from (nulls, never a failure).
+    total = F.when(F.col("_total") > 0, F.col("_total").cast("double"))
     lo = (F.col("_through") - exact).cast("double") / total
     hi = F.when(F.col("_from_end") == 1, F.lit(1.0)).otherwise(F.col("_through").cast("double") / total)
     return staged.select("given", "value", "seq", (F.col("raw_weight") / total).alias("weight"),
@@ -62,7 +63,7 @@ def bucketed_intervals(intervals: DataFrame, buckets: int) -> DataFrame:
     """Positive-weight intervals, one row per equal-width bucket each overlaps."""
     first = F.floor(F.col("lo") * buckets).cast("int")
     last = F.least(F.floor(F.col("hi") * buckets).cast("int"), F.lit(buckets - 1))
-    return (intervals.filter(F.col("raw_weight") > 0)
+    return (intervals.filter((F.col("raw_weight") > 0) & F.col("lo").isNotNull())
             .select(F.coalesce(F.col("given"), F.lit(-1)).alias("_given_key"),
                     F.col("value").alias("_drawn"), F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
                     F.explode(F.sequence(first, last)).alias("_bucket")))
