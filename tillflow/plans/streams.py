@@ -20,7 +20,8 @@ from tillflow.operators.rollup import flatten_window, streaming_revenue_totals
 from tillflow.plans.producer import DEFAULT_SEED, as_messages, synthesize
 from tillflow.session import run_folder
 from tillflow.sources.messages import LOG_POSITION, POSITION, SALE_TOPIC
-from tillflow.sources.tables import ENVELOPE_SCHEMA, SALE_RECORD_SCHEMA, TICK_SCHEMA, stream_named_table
+from tillflow.sources.tables import (ENVELOPE_SCHEMA, SALE_RECORD_SCHEMA, TICK_SCHEMA, is_single_file,
+                                     stream_named_table)
 from tillflow.streaming import consumer, merge, runner
 
 TOTAL_KEYS = ["window_start", "window_end", "shopId"]
@@ -35,10 +36,14 @@ def message_stream(spark: SparkSession, tables_dir: str, max_files: int | None =
     return stream_named_table(spark, tables_dir, "sale_messages", ENVELOPE_SCHEMA, max_files)
 
 
+def _spread(tables_dir: str) -> bool:
+    return is_single_file(tables_dir, "sale_messages")
+
+
 # --- the consumer ------------------------------------------------------------------------------
 
 def run_complete_totals(envelopes: DataFrame, work: str, preview_rows: int = 0,
-                        processing_time: str | None = None, dedup: bool = True):
+                        processing_time: str | None = None, dedup: bool = True, spread: bool = False):
     """The consumer in complete output mode; the table holds the latest complete result.
 
     ``dedup`` keeps each log position once (needed for stored replays; a Kafka
@@ -46,7 +51,7 @@ def run_complete_totals(envelopes: DataFrame, work: str, preview_rows: int = 0,
     keep no de-duplication state).
     """
     table = f"{work}/totals"
-    totals = consumer.consumer_totals(envelopes, dedup=dedup)
+    totals = consumer.consumer_totals(envelopes, dedup=dedup, spread=spread)
 
     def write(batch, batch_id):
         consumer.flat_totals(batch).write.mode("overwrite").parquet(table)
@@ -60,7 +65,8 @@ def shop_minute_revenue_stream(spark: SparkSession, tables_dir: str, work: str |
                                preview_rows: int = 0) -> DataFrame:
     """The consumer job: stream the sale topic, keep per-shop per-minute totals, complete output."""
     work = _work(spark, "shop_minute_revenue_stream", work)
-    _, table = run_complete_totals(message_stream(spark, tables_dir), work, preview_rows)
+    _, table = run_complete_totals(message_stream(spark, tables_dir), work, preview_rows,
+                                   spread=_spread(tables_dir))
     return spark.read.parquet(table)
 
 
@@ -79,14 +85,15 @@ def resume_complete_totals(spark: SparkSession, source_dir: str, work: str, max_
 
 
 def run_update_totals(envelopes: DataFrame, work: str, watermark: str = "5 minutes",
-                      preview_rows: int = 0, processing_time: str | None = None, dedup: bool = True):
+                      preview_rows: int = 0, processing_time: str | None = None, dedup: bool = True,
+                      spread: bool = False):
     """The consumer in update output mode, with late rows past the watermark dropped.
 
     Each micro-batch's changed groups are stored in a changelog keyed by batch
     id; :func:`latest_totals` gives every group's latest emission.
     """
     table = f"{work}/changes"
-    totals = consumer.consumer_totals(envelopes, watermark=watermark, dedup=dedup)
+    totals = consumer.consumer_totals(envelopes, watermark=watermark, dedup=dedup, spread=spread)
 
     def write(batch, batch_id):
         merge.append_changes(consumer.flat_totals(batch), table, batch_id)
@@ -124,7 +131,8 @@ def shop_minute_revenue_update_stream(spark: SparkSession, tables_dir: str, work
                                       preview_rows: int = 0) -> DataFrame:
     """The watermark experiment on the stored log: update output, late rows dropped."""
     work = _work(spark, "shop_minute_revenue_update_stream", work)
-    _, table = run_update_totals(message_stream(spark, tables_dir), work, preview_rows=preview_rows)
+    _, table = run_update_totals(message_stream(spark, tables_dir), work, preview_rows=preview_rows,
+                                 spread=_spread(tables_dir))
     return latest_totals(spark, table)
 
 
@@ -135,7 +143,7 @@ def console_preview(spark: SparkSession, tables_dir: str, rows: int = 20, work:
     """
     work = _work(spark, "console_preview", work)
     preview = f"{work}/preview"
-    totals = consumer.consumer_totals(message_stream(spark, tables_dir))
+    totals = consumer.consumer_totals(message_stream(spark, tables_dir), spread=_spread(tables_dir))
 
     def keep_preview(batch, batch_id):
         consumer.flat_totals(batch).limit(rows).write.mode("overwrite").parquet(preview)
@@ -145,9 +153,11 @@ def console_preview(spark: SparkSession, tables_dir: str, rows: int = 20, work:
 
 # --- merges into stored totals -------------------------------------------------------------------
 
-def run_merge_stream(envelopes: DataFrame, table: str, checkpoint: str, processing_time: str | None = None):
+def run_merge_stream(envelopes: DataFrame, table: str, checkpoint: str, processing_time: str | None = None,
+                     dedup: bool = True, spread: bool = False):
     """Stream datable sales; each micro-batch's totals are added to the stored table exactly once."""
-    sales = consumer.datable(consumer.decoded_sale_stream(envelopes)).select(*SALE_FIELDS)
+    sales = consumer.datable(consumer.decoded_sale_stream(envelopes, dedup=dedup, spread=spread,
+                                                          fields=("transactionTimestamp", "shopId", "totalCost")))
 
     def write(batch, batch_id):
         from tillflow.operators.rollup import revenue_totals
@@ -160,7 +170,7 @@ def minute_totals_merge_stream(spark: SparkSession, tables_dir: str, work: str |
     """Stream the sale topic into stored per-shop per-minute totals, merging every micro-batch."""
     work = _work(spark, "minute_totals_merge_stream", work)
     table = f"{work}/totals"
-    run_merge_stream(message_stream(spark, tables_dir), table, f"{work}/checkpoint")
+    run_merge_stream(message_stream(spark, tables_dir), table, f"{work}/checkpoint", spread=_spread(tables_dir))
     return merge.read_totals(spark, table, TOTAL_COLUMNS)
 
 
@@ -203,7 +213,7 @@ def stream_decode_to_table(spark: SparkSession, tables_dir: str, work: str | Non
     """
     work = _work(spark, "stream_decode_to_table", work)
     sales_table, quarantine_table = f"{work}/sales", f"{work}/quarantine"
-    classified = consumer.classified_sale_stream(message_stream(spark, tables_dir))
+    classified = consumer.classified_sale_stream(message_stream(spark, tables_dir), spread=_spread(tables_dir))
 
     def write(batch, batch_id):
         batch = batch.persist()

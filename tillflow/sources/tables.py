@@ -67,6 +67,15 @@ def stream_table(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
+def is_single_file(tables_dir: str, name: str) -> bool:
+    """True when table ``name`` is stored as one local file (so it is read in few splits)."""
+    import os
+
+    from tillflow.session import is_local_path, local_os_path
+    location = table_location(tables_dir, name)
+    return is_local_path(location) and os.path.isfile(local_os_path(location))
+
+
 def stream_named_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of table ``name`` in ``tables_dir`` with a declared schema.
@@ -75,13 +84,10 @@ def stream_named_table(spark: SparkSession, tables_dir: str, name: str, schema:
     table stored as one file streams from ``tables_dir`` filtered to its file
     name, since a file stream source watches folders.
     """
-    import os
-
-    from tillflow.session import is_local_path, local_os_path
     location = table_location(tables_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if is_local_path(location) and os.path.isfile(local_os_path(location)):
+    if is_single_file(tables_dir, name):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
     return reader.parquet(location)
