@@ -23,14 +23,9 @@ def decode_quality(log: DataFrame, topic: str) -> DataFrame:
     """Per (partition, broker hour): rows, messages, repeats and decode outcomes."""
     rows = decode_sales_with_outcome(spread_by_position(select_topic(log, topic)), "value",
                                     keep=(*POSITION, "timestamp"))
-    per_message = (rows.groupBy(*POSITION)
-                   .agg(F.count(F.lit(1)).alias("copies"),
-                        F.first("timestamp").alias("timestamp"),
-                        F.first("outcome").alias("outcome"),
-                        F.first("shopId").alias("shopId"),
-                        F.first("productId").alias("productId"),
-                        F.first("amount").alias("amount"),
-                        F.first("totalCost").alias("totalCost")))
+    # Copies of a position are equal rows, so grouping by every kept column counts them.
+    per_message = (rows.groupBy(*POSITION, "timestamp", "outcome", "shopId", "productId", "amount", "totalCost")
+                   .agg(F.count(F.lit(1)).alias("copies")))
     readable = F.col("outcome") == F.lit(OUTCOME_READABLE)
     all_set = (F.col("shopId").isNotNull() & F.col("productId").isNotNull()
                & F.col("amount").isNotNull() & F.col("totalCost").isNotNull())
@@ -51,8 +46,7 @@ def decode_quality(log: DataFrame, topic: str) -> DataFrame:
 def payload_fields(log: DataFrame, topic: str, declared=SALE_FIELDS) -> DataFrame:
     """How many messages carry each top-level field name (names compared exactly)."""
     keys = F.array_distinct(F.json_object_keys(payload_text(F.col("value"))))
-    per_message = (spread_by_position(select_topic(log, topic)).select(*POSITION, keys.alias("fields"))
-                   .dropDuplicates(list(POSITION)))
+    per_message = spread_by_position(select_topic(log, topic)).select(*POSITION, keys.alias("fields")).distinct()
     counts = (per_message.select(F.explode("fields").alias("field"))
               .groupBy("field").agg(F.count(F.lit(1)).alias("messages")))
     return counts.withColumn("in_schema", F.col("field").isin(*declared))

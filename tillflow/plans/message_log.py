@@ -42,8 +42,8 @@ def read_sale_topic(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPI
 
 def message_payload_text(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
     """Each sale message's value as UTF-8 text, with its log position."""
-    rows = select_topic(_log(spark, tables_dir), topic).select(*POSITION, payload_text(F.col("value")).alias("value"))
-    return rows.dropDuplicates(list(POSITION))
+    rows = spread_by_position(select_topic(_log(spark, tables_dir), topic))
+    return rows.select(*POSITION, payload_text(F.col("value")).alias("value")).distinct()
 
 
 def decode_sale_messages(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
@@ -78,7 +78,7 @@ def payload_field_audit(spark: SparkSession, tables_dir: str, topic: str = SALE_
 def dedup_replayed_messages(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The whole log, every topic, each (topic, partition, offset) once, stored as a table."""
     path = table or table_path(spark, "sale_messages_clean")
-    return replace_table(unique_messages(_log(spark, tables_dir)), path)
+    return replace_table(unique_messages(spread_by_position(_log(spark, tables_dir))), path)
 
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
@@ -86,7 +86,7 @@ def duplicate_payload_report(spark: SparkSession, tables_dir: str, topic: str =
     log = spread_by_position(select_topic(_log(spark, tables_dir), topic))
     decoded = decode_sales_with_outcome(log, "value", keep=(*POSITION, "timestamp", "value"))
     datable = (decoded.select(*POSITION, "timestamp", "value", "transactionTimestamp")
-               .dropDuplicates(list(POSITION)).filter(F.col("transactionTimestamp").isNotNull())
+               .distinct().filter(F.col("transactionTimestamp").isNotNull())
                .drop("transactionTimestamp"))
     return quality.repeated_payloads(datable)
 

@@ -1,10 +1,12 @@
 """The message log: topic selection, replay clean-up and decoded sales.
 
 A log table holds the Kafka envelope.  A replay or restart can store the same
-(topic, partition, offset) more than once; such rows are copies, so each
-message is kept once by its log position.  The de-duplication shuffles on
-(partition, offset), which spreads evenly whatever the shop or payload skew,
-and it runs after decoding and projection so only narrow rows move.
+(topic, partition, offset) more than once; such rows are copies - equal in
+every column - so each message is kept once.  Because copies are whole-row
+equal, the clean-up is a ``distinct`` over the columns a job keeps: a hash
+aggregation that combines copies inside each task before the shuffle, whose
+keys include the log position and so spread evenly whatever the shop or
+payload skew.  It runs after decoding and projection, so only narrow rows move.
 """
 
 from __future__ import annotations
@@ -41,14 +43,14 @@ def spread_by_position(log: DataFrame) -> DataFrame:
     return log.repartition(cores, *POSITION)
 
 
-def unique_messages(log: DataFrame, keys: tuple[str, ...] = LOG_POSITION) -> DataFrame:
-    """Each log position once; copies of a position are equal rows."""
-    return log.dropDuplicates(list(keys))
+def unique_messages(log: DataFrame) -> DataFrame:
+    """Each log position once; copies of a position are equal rows, so whole-row distinct suffices."""
+    return log.distinct()
 
 
 def read_topic(log: DataFrame, topic: str = SALE_TOPIC) -> DataFrame:
     """One topic from its earliest offset: each (partition, offset) once, envelope unchanged."""
-    return unique_messages(select_topic(log, topic), POSITION)
+    return unique_messages(spread_by_position(select_topic(log, topic)))
 
 
 def decoded_messages(log: DataFrame, topic: str = SALE_TOPIC,
@@ -56,7 +58,7 @@ def decoded_messages(log: DataFrame, topic: str = SALE_TOPIC,
     """Every message of ``topic`` once, with its position, ``carry`` columns and decoded fields."""
     keep = (*POSITION, *carry)
     decoded = decode_sales(spread_by_position(select_topic(log, topic)), "value", keep=keep)
-    return decoded.dropDuplicates(list(POSITION))
+    return decoded.distinct()
 
 
 def datable_sales(log: DataFrame, topic: str = SALE_TOPIC,
@@ -64,13 +66,13 @@ def datable_sales(log: DataFrame, topic: str = SALE_TOPIC,
                   fields: tuple[str, ...] = SALE_FIELDS) -> DataFrame:
     """Messages with a readable event time, each once.
 
-    The event-time test runs after the de-duplication: placed before it,
+    The event-time test runs after the clean-up: placed before it,
     the optimizer would push it into the scan and parse every payload twice.
     """
     keep = (*POSITION, *carry)
     decoded = decode_sales(spread_by_position(select_topic(log, topic)), "value", keep=keep)
     cols = list(dict.fromkeys([*keep, "transactionTimestamp", *fields]))
-    unique = decoded.select(*cols).dropDuplicates(list(POSITION))
+    unique = decoded.select(*cols).distinct()
     return unique.filter(F.col("transactionTimestamp").isNotNull())
 
 
@@ -79,4 +81,4 @@ def classified_messages(log: DataFrame, topic: str = SALE_TOPIC,
     """Every message of ``topic`` once, decoded, with its decode ``outcome`` and text ``raw``."""
     keep = (*POSITION, *carry)
     decoded = decode_sales_with_outcome(spread_by_position(select_topic(log, topic)), "value", keep=keep)
-    return decoded.dropDuplicates(list(POSITION))
+    return decoded.distinct()
