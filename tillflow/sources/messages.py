@@ -3,10 +3,13 @@
 A log table holds the Kafka envelope.  A replay or restart can store the same
 (topic, partition, offset) more than once; such rows are copies - equal in
 every column - so each message is kept once.  Because copies are whole-row
-equal, the clean-up is a ``distinct`` over the columns a job keeps: a hash
-aggregation that combines copies inside each task before the shuffle, whose
-keys include the log position and so spread evenly whatever the shop or
-payload skew.  It runs after decoding and projection, so only narrow rows move.
+equal, rows holding text or bytes are cleaned with a whole-row ``distinct``
+(a hash aggregation; keeping the first copy of variable-length columns would
+need a sort-based one), and narrow decoded rows with ``dropDuplicates`` on the
+log position, which is cheaper for fixed-width columns.  Both combine copies
+inside each task before the shuffle, and both shuffle on keys that include the
+log position, which spread evenly whatever the shop or payload skew.  The
+clean-up runs after decoding and projection, so only narrow rows move.
 """
 
 from __future__ import annotations
@@ -58,7 +61,7 @@ def decoded_messages(log: DataFrame, topic: str = SALE_TOPIC,
     """Every message of ``topic`` once, with its position, ``carry`` columns and decoded fields."""
     keep = (*POSITION, *carry)
     decoded = decode_sales(spread_by_position(select_topic(log, topic)), "value", keep=keep)
-    return decoded.distinct()
+    return decoded.dropDuplicates(list(POSITION))
 
 
 def datable_sales(log: DataFrame, topic: str = SALE_TOPIC,
@@ -72,7 +75,7 @@ def datable_sales(log: DataFrame, topic: str = SALE_TOPIC,
     keep = (*POSITION, *carry)
     decoded = decode_sales(spread_by_position(select_topic(log, topic)), "value", keep=keep)
     cols = list(dict.fromkeys([*keep, "transactionTimestamp", *fields]))
-    unique = decoded.select(*cols).distinct()
+    unique = decoded.select(*cols).dropDuplicates(list(POSITION))
     return unique.filter(F.col("transactionTimestamp").isNotNull())
 
 
