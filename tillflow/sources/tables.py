@@ -54,19 +54,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(tables_dir, name))
 
 
-def stream_table(spark: SparkSession, path: str, schema: T.StructType,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of Parquet files at ``path`` with a declared schema.
-
-    New files under ``path`` are picked up as they arrive; each is read once,
-    tracked by the query's checkpoint.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def is_single_file(tables_dir: str, name: str) -> bool:
     """True when table ``name`` is stored as one local file (so it is read in few splits)."""
     import os

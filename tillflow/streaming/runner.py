@@ -27,21 +27,6 @@ def with_preview(sink: BatchFn, rows: int = 20) -> BatchFn:
     return run
 
 
-def overwrite_sink(path: str) -> BatchFn:
-    """Complete output: each micro-batch replaces the table (re-running a batch writes the same)."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return run
-
-
-def batch_partition_sink(path: str, transform: Callable[[DataFrame], DataFrame] | None = None) -> BatchFn:
-    """Append output: each micro-batch owns the folder ``batch_id=<id>``, overwritten on a re-run."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return run
-
-
 def run(df: DataFrame, sink: BatchFn, checkpoint: str, mode: str = "append",
         processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
     """Start ``df`` into ``sink`` with a checkpoint; block until done unless ``processing_time``."""
