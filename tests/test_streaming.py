@@ -171,3 +171,39 @@ def test_decode_to_tables_splits_every_message_once(spark, sf0001):
     quarantined = spark.read.parquet(f"{sales.inputFiles()[0].split('/sales/')[0]}/quarantine")
     assert sales.count() + quarantined.count() == positions
     assert sales.join(quarantined, ["partition", "offset"]).count() == 0
+
+
+def test_consumer_plan_has_one_exchange_and_one_state_store(spark, trace_landing, capsys):
+    """Without position de-duplication (a Kafka source) the consumer is scan, decode, one shuffle, one state."""
+    work = tempfile.mkdtemp(prefix="shape-")
+    totals = consumer.consumer_totals(_stream(spark, trace_landing), dedup=False)
+    # The sink must execute each batch: stateful operators commit their state only when it runs.
+    def discard(batch, batch_id):
+        batch.write.format("noop").mode("overwrite").save()
+    query = runner.run(totals, discard, f"{work}/chk", mode="update")
+    capsys.readouterr()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.count("StateStoreSave") == 1
+    assert "EvalPython" not in plan and "ArrowEval" not in plan
+
+
+def test_rerun_of_a_merged_batch_changes_nothing(spark, sf0001):
+    """A crash after the merge but before the checkpoint commit makes Spark run the batch again."""
+    from tests.compare import assert_same_rows, spark_rows
+    from tillflow.plans import message_log, streams
+    work = tempfile.mkdtemp(prefix="rerun-")
+    landing = f"{work}/landing"
+    spark.read.parquet(f"{sf0001}/sale_messages.parquet").coalesce(1).write.parquet(f"{landing}/all")
+    first = spark_rows(streams.merge_stream_from_files(spark, landing, f"{work}/run"), streams.TOTAL_COLUMNS)
+    commits = os.path.join(work, "run", "checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    # This test's own checkpoint: forget the last commit (and its checksum file).
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    again = spark_rows(streams.merge_stream_from_files(spark, landing, f"{work}/run"), streams.TOTAL_COLUMNS)
+    want = spark_rows(message_log.shop_minute_revenue(spark, sf0001), streams.TOTAL_COLUMNS)
+    assert_same_rows(first, want, [0, 2], label="first run")
+    assert_same_rows(again, want, [0, 2], label="after re-run")

@@ -100,6 +100,10 @@ def merge_totals(spark: SparkSession, batch: DataFrame, table: str, batch_id: st
     """Merge ``batch`` into the stored ``table`` exactly once for ``batch_id``."""
     batch_id = str(batch_id)
     states = _states(spark, table, batch_id)
+    if states:
+        # A re-run micro-batch must still execute: stateful operators upstream commit their
+        # state only when the batch runs.  Its rows are not merged again.
+        batch.write.format("noop").mode("overwrite").save()
     if "applied" in states:
         return
     staging = f"{table}_staging/batch={batch_id}"
