@@ -48,3 +48,9 @@ def extend_batch(rows: pa.RecordBatch, schema: T.StructType, added: dict[str, pa
     names = [f.name for f in schema.fields]
     columns = [added[n] if n in added else rows.column(rows.schema.get_field_index(n)) for n in names]
     return pa.RecordBatch.from_arrays(columns, names=names)
+
+
+def keep_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``judged`` (``row, kept``) does not keep."""
+    gone = judged.where("not kept").select(F.col("row").alias("_row"))
+    return docs.withColumn("_row", F.monotonically_increasing_id()).join(gone, "_row", "left_anti").drop("_row")
