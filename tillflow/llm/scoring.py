@@ -168,6 +168,27 @@ def context_scores(counts: DataFrame) -> DataFrame:
     return rows.select("key", value.alias("value"))
 
 
+class _Lookup:
+    """Values by key, mostly found by one look into a hashed table of places."""
+
+    _BITS = 21
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._keys, self._values = keys, values
+        self._places = np.zeros(1 << self._BITS, np.int32)
+        self._places[self._slots(keys)] = np.arange(len(keys), dtype=np.int32)
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self._BITS)).astype(np.int32)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        places = self._places[self._slots(keys)]
+        # Keys that lost their slot to another one are searched for.
+        lost = np.flatnonzero(self._keys[places] != keys)
+        places[lost] = np.searchsorted(self._keys, keys[lost])
+        return self._values[places]
+
+
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     """A score for each row of ``docs`` from a model of the rows where ``learn`` is true.
 
@@ -194,16 +215,16 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         order = np.argsort(keys)
         keys, values = keys[order], values["value"].to_numpy()[order]
         middle = np.searchsorted(keys, _WORD)
-        contexts, context_values = keys[:middle], values[:middle]
-        words, word_counts = keys[middle:], values[middle:]
-        end = word_counts[np.searchsorted(words, _END_WORD)]
+        context_values = _Lookup(keys[:middle], values[:middle])
+        word_counts = _Lookup(keys[middle:], values[middle:])
+        end = word_counts[np.array([_END_WORD])][0]
         out = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
         for contents in _groups(texts["text"]):
-            each = context_values[np.searchsorted(contexts, context_keys(contents))]
+            each = context_values[context_keys(contents)]
             sizes = np.array([len(c) + 1 for c in contents])
             out["score"].append(np.add.reduceat(each, np.cumsum(sizes) - sizes))
             found, number = word_keys(contents)
-            seen = word_counts[np.searchsorted(words, found)]
+            seen = word_counts[found]
             owner = np.repeat(np.arange(len(contents)), number)
             out["n_tokens"].append(number + 1)
             out["n_known"].append(np.bincount(owner, seen > 0, len(contents)).astype(np.int64) + (end > 0))
