@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillflow.functions.codec import SALE_FIELDS, decode_sales, decode_sales_with_outcome, sale_json
@@ -163,4 +164,16 @@ def test_flagship_plan_shape(spark, sf0001):
     assert "PythonEval" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
     scan = message_log.shop_minute_revenue(spark, sf0001)._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,shops_records)]" in scan
-    assert scan.count("from_json(StructField(transactionTimestamp,StringType,true), StructField(shopId") == 1
+    assert scan.count("from_json(StructField(v,StructType(StructField(transactionTimestamp,StringType,true),") == 1
+
+
+# Made up for the test: payloads that begin with a sale but are not one complete JSON object.
+@pytest.mark.parametrize("change", [
+    lambda sale: sale + " junk", lambda sale: sale + sale, lambda sale: sale + "}",
+    lambda sale: sale.replace('"', "'"), lambda sale: sale.replace("40.0", "NaN")])
+def test_incomplete_objects_are_not_sales(spark, change):
+    sale = '{"transactionTimestamp":"2026-03-02 10:00:00.000","shopId":1,"productId":2,"amount":1,"totalCost":40.0}'
+    rows = spark.createDataFrame([(sale,), (change(sale),)], "value string")
+    good, bad = decode_sales_with_outcome(rows, "value").collect()
+    assert good.outcome == "readable" and good.totalCost == 40.0
+    assert bad.outcome == "not_object" and not any(bad[c] is not None for c in SALE_FIELDS)

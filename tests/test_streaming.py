@@ -207,3 +207,34 @@ def test_rerun_of_a_merged_batch_changes_nothing(spark, sf0001):
     want = spark_rows(message_log.shop_minute_revenue(spark, sf0001), streams.TOTAL_COLUMNS)
     assert_same_rows(first, want, [0, 2], label="first run")
     assert_same_rows(again, want, [0, 2], label="after re-run")
+
+
+def test_two_streams_add_to_one_table(spark):
+    rows = [(dt.datetime(2026, 3, 2, 10, tzinfo=UTC), 1, 5.0, 1)]
+    batch = spark.createDataFrame(rows, "window_start timestamp, shopId int, total_cost double, txn_count long")
+    table = f"{tempfile.mkdtemp(prefix='two-streams-')}/totals"
+    for source in ("first", "second", "first"):
+        merge.merge_totals(spark, batch, table, 0, ["window_start", "shopId"], ["total_cost"], ["txn_count"],
+                           source=source)
+    assert spark.read.parquet(table).select("total_cost", "txn_count").collect() == [(10.0, 2)]
+
+
+def test_an_unreadable_table_is_not_replaced(spark):
+    table = tempfile.mkdtemp(prefix="unreadable-")
+    with open(f"{table}/part-0.parquet", "w") as file:
+        file.write("not parquet")
+    batch = spark.createDataFrame([(dt.datetime(2026, 3, 2, tzinfo=UTC), 1.0, 1)],
+                                  "window_start timestamp, total_cost double, txn_count long")
+    with pytest.raises(Exception):
+        merge.merge_totals(spark, batch, table, 0, ["window_start"], ["total_cost"], ["txn_count"])
+    assert os.listdir(table).count("part-0.parquet") == 1
+
+
+def test_consumer_follows_the_named_topic(spark):
+    from tillflow.plans import streams
+    landing, work = (tempfile.mkdtemp(prefix="topic-") for _ in range(2))
+    row = (None, _payload("08:00:00.000", 1, 2, 1, 40.0).encode(), "other_shops", 0, 1,
+           dt.datetime(2019, 3, 26, 9, tzinfo=UTC), 0)
+    spark.createDataFrame([row], ENVELOPE_SCHEMA).write.mode("overwrite").parquet(landing)
+    _, table = streams.run_complete_totals(_stream(spark, landing), work, topic="other_shops", preview_rows=5)
+    assert [r.total_cost for r in spark.read.parquet(table).collect()] == [40.0]

@@ -6,7 +6,7 @@ Commands:
     Subscribe to the sale topic on the Kafka brokers ``SERVERS``, decode each
     message and keep revenue and transaction count per shop per one-minute
     event-time window under a 5-minute watermark.  Each micro-batch prints its
-    first 20 rows untruncated; ``--table`` also stores the totals.  Runs until
+    first 20 rows untruncated.  Runs until
     stopped; ``--checkpoint`` makes it resume where it stopped.
 ``producer SERVERS TABLES_DIR``
     Turn the ticks in ``TABLES_DIR`` into drawn, priced sale messages and
@@ -41,10 +41,10 @@ def consumer(args) -> None:
                  .option("numRows", 20).option("checkpointLocation", f"{work}/checkpoint").start())
     elif args.mode == "update":
         query, _ = streams.run_update_totals(envelopes, work, preview_rows=20, processing_time=args.trigger,
-                                             dedup=False)
+                                             dedup=False, topic=args.topic)
     else:
         query, _ = streams.run_complete_totals(envelopes, work, preview_rows=20, processing_time=args.trigger,
-                                               dedup=False)
+                                               dedup=False, topic=args.topic)
     query.awaitTermination()
 
 
@@ -54,7 +54,7 @@ def producer(args) -> None:
     spark = _session(args)
     if args.stream:
         streams.stream_sale_message_producer(spark, args.tables_dir, topic=args.topic, publish="kafka",
-                                             servers=args.servers, work=args.checkpoint)
+                                             servers=args.servers, work=args.checkpoint, processing_time="10 seconds")
     else:
         prod.sale_message_producer(spark, args.tables_dir, topic=args.topic, publish="kafka", servers=args.servers)
 

@@ -21,15 +21,6 @@ from pyspark.sql import types as T
 # The five sale fields, in wire order.
 SALE_FIELDS = ("transactionTimestamp", "shopId", "productId", "amount", "totalCost")
 
-# Decoded sale schema: the declared shape of a sale message.
-SALE_SCHEMA = T.StructType([
-    T.StructField("transactionTimestamp", T.TimestampType(), True),
-    T.StructField("shopId", T.IntegerType(), True),
-    T.StructField("productId", T.IntegerType(), True),
-    T.StructField("amount", T.IntegerType(), True),
-    T.StructField("totalCost", T.DoubleType(), True),
-])
-
 # What the parser reads first: event time stays text so its shape can be checked.
 _WIRE_SCHEMA = T.StructType([
     T.StructField("transactionTimestamp", T.StringType(), True),
@@ -39,6 +30,9 @@ _WIRE_SCHEMA = T.StructType([
     T.StructField("totalCost", T.DoubleType(), True),
 ])
 
+# Plain JSON only: no single quotes, no bare NaN.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Accepted event-time text: date, space, time, optional 1-6 digit fraction.
 EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 # Epoch seconds small enough to convert to microseconds without overflow.
@@ -60,6 +54,21 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+def _enclosed(text: Column) -> Column:
+    """``text`` as a member of an object that ends in a mark.
+
+    The parser stops behind the first complete value; the mark is only reached if
+    nothing else follows it.
+    """
+    return F.concat(F.lit('{"v":'), text, F.lit(',"_end":1}'))
+
+
+def object_keys(text: Column) -> Column:
+    """The top-level field names of one complete JSON object, null for any other text."""
+    complete = F.from_json(_enclosed(text), "_end INT", _STRICT)["_end"] == 1
+    return F.when(complete, F.json_object_keys(text))
+
+
 def _event_time(text: Column, raw: Column) -> Column:
     ts_text = raw["transactionTimestamp"]
     as_text = F.concat(ts_text, F.lit("Z")).try_cast("timestamp")
@@ -88,8 +97,9 @@ def decode_sales(df: DataFrame, value_col: str = "value", keep: tuple[str, ...]
     """
     text = F.col("_sale_text")
     staged = df.select(*keep, payload_text(F.col(value_col)).alias("_sale_text"))
-    parsed = staged.select(*keep, "_sale_text",
-                           F.from_json(text, _WIRE_SCHEMA).alias("_sale_raw"))
+    enclosed = T.StructType([T.StructField("v", _WIRE_SCHEMA), T.StructField("_end", T.IntegerType())])
+    whole = staged.select(*keep, "_sale_text", F.from_json(_enclosed(text), enclosed, _STRICT).alias("_whole"))
+    parsed = whole.select(*keep, "_sale_text", F.when(F.col("_whole._end") == 1, F.col("_whole.v")).alias("_sale_raw"))
     raw = F.col("_sale_raw")
     return parsed.select(
         *keep,
@@ -114,7 +124,7 @@ def decode_sales_with_outcome(df: DataFrame, value_col: str = "value",
     decoded = decode_sales(staged, "raw", keep=(*keep, "_value_null", "raw"))
     outcome = (F.when(F.col("_value_null"), F.lit(OUTCOME_NULL_VALUE))
                .when(F.col("transactionTimestamp").isNotNull(), F.lit(OUTCOME_READABLE))
-               .when(F.json_object_keys(F.col("raw")).isNull(), F.lit(OUTCOME_NOT_OBJECT))
+               .when(object_keys(F.col("raw")).isNull(), F.lit(OUTCOME_NOT_OBJECT))
                .otherwise(F.lit(OUTCOME_BAD_TIMESTAMP)))
     return decoded.select(*keep, *SALE_FIELDS, outcome.alias("outcome"), "raw")
 
@@ -129,8 +139,3 @@ def sale_json(ts: Column | str = "transactionTimestamp", shop: Column | str = "s
                     c(product).alias("productId"), c(amount).alias("amount"),
                     c(cost).alias("totalCost"))
     return F.to_json(body, _ENCODE_OPTIONS)
-
-
-def encode_sales(df: DataFrame, json_col: str = "json") -> DataFrame:
-    """Add the producer's JSON rendering of each typed sale row."""
-    return df.withColumn(json_col, sale_json())

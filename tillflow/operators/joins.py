@@ -1,7 +1,6 @@
 """Joins against small lookup tables, broadcast only behind a size check.
 
-``bounded_broadcast`` counts at most ``max_rows + 1`` rows of the candidate
-side.  Within the bound it is broadcast; beyond it the frame is returned
+``bounded_broadcast`` counts the rows of the candidate side, combined per task.  Within the bound it is broadcast; beyond it the frame is returned
 unchanged and Spark plans a shuffle join.  The count reads the lookup table,
 never the large side.
 """
@@ -18,6 +17,6 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFr
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` for a shuffle join."""
     if df.isStreaming:
         return df
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.codec import (OUTCOME_BAD_TIMESTAMP, OUTCOME_NOT_OBJECT, OUTCOME_NULL_VALUE,
-                                      OUTCOME_READABLE, SALE_FIELDS, decode_sales_with_outcome, payload_text)
+                                      OUTCOME_READABLE, SALE_FIELDS, decode_sales_with_outcome, object_keys,
+                                      payload_text)
 from tillflow.functions.timecols import floor_time
-from tillflow.sources.messages import POSITION, select_topic, spread_by_position
+from tillflow.sources.messages import POSITION, select_topic
 
 
 def _count_if(cond):
@@ -21,7 +22,7 @@ def _count_if(cond):
 
 def decode_quality(log: DataFrame, topic: str) -> DataFrame:
     """Per (partition, broker hour): rows, messages, repeats and decode outcomes."""
-    rows = decode_sales_with_outcome(spread_by_position(select_topic(log, topic)), "value",
+    rows = decode_sales_with_outcome(select_topic(log, topic), "value",
                                     keep=(*POSITION, "timestamp"))
     # Copies of a position are equal rows, so grouping by every kept column counts them.
     per_message = (rows.groupBy(*POSITION, "timestamp", "outcome", "shopId", "productId", "amount", "totalCost")
@@ -45,8 +46,8 @@ def decode_quality(log: DataFrame, topic: str) -> DataFrame:
 
 def payload_fields(log: DataFrame, topic: str, declared=SALE_FIELDS) -> DataFrame:
     """How many messages carry each top-level field name (names compared exactly)."""
-    keys = F.array_distinct(F.json_object_keys(payload_text(F.col("value"))))
-    per_message = spread_by_position(select_topic(log, topic)).select(*POSITION, keys.alias("fields")).distinct()
+    keys = F.array_distinct(object_keys(payload_text(F.col("value"))))
+    per_message = select_topic(log, topic).select(*POSITION, keys.alias("fields")).distinct()
     counts = (per_message.select(F.explode("fields").alias("field"))
               .groupBy("field").agg(F.count(F.lit(1)).alias("messages")))
     return counts.withColumn("in_schema", F.col("field").isin(*declared))

@@ -20,7 +20,7 @@ from tillflow.operators.rollup import bucket_totals, revenue_totals, sliding_tot
 from tillflow.plans.storage import replace_table
 from tillflow.session import table_path
 from tillflow.sources.messages import (POSITION, SALE_TOPIC, classified_messages, datable_sales,
-                                       decoded_messages, read_topic, select_topic, spread_by_position,
+                                       decoded_messages, read_topic, select_topic,
                                        unique_messages)
 from tillflow.sources.tables import read_table
 
@@ -42,7 +42,7 @@ def read_sale_topic(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPI
 
 def message_payload_text(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
     """Each sale message's value as UTF-8 text, with its log position."""
-    rows = spread_by_position(select_topic(_log(spark, tables_dir), topic))
+    rows = select_topic(_log(spark, tables_dir), topic)
     return rows.select(*POSITION, payload_text(F.col("value")).alias("value")).distinct()
 
 
@@ -78,12 +78,12 @@ def payload_field_audit(spark: SparkSession, tables_dir: str, topic: str = SALE_
 def dedup_replayed_messages(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """The whole log, every topic, each (topic, partition, offset) once, stored as a table."""
     path = table or table_path(spark, "sale_messages_clean")
-    return replace_table(unique_messages(spread_by_position(_log(spark, tables_dir))), path)
+    return replace_table(unique_messages(_log(spark, tables_dir)), path)
 
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
     """Sales resent by producers: identical payload bytes at two or more offsets."""
-    log = spread_by_position(select_topic(_log(spark, tables_dir), topic))
+    log = select_topic(_log(spark, tables_dir), topic)
     decoded = decode_sales_with_outcome(log, "value", keep=(*POSITION, "timestamp", "value"))
     datable = (decoded.select(*POSITION, "timestamp", "value", "transactionTimestamp")
                .distinct().filter(F.col("transactionTimestamp").isNotNull())

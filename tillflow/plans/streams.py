@@ -20,8 +20,7 @@ from tillflow.operators.rollup import flatten_window, streaming_revenue_totals
 from tillflow.plans.producer import DEFAULT_SEED, as_messages, synthesize
 from tillflow.session import run_folder
 from tillflow.sources.messages import LOG_POSITION, POSITION, SALE_TOPIC
-from tillflow.sources.tables import (ENVELOPE_SCHEMA, SALE_RECORD_SCHEMA, TICK_SCHEMA, is_single_file,
-                                     stream_named_table)
+from tillflow.sources.tables import (ENVELOPE_SCHEMA, MAX_FILES_PER_TRIGGER, SALE_RECORD_SCHEMA, TICK_SCHEMA, stream_named_table)
 from tillflow.streaming import consumer, merge, runner
 
 TOTAL_KEYS = ["window_start", "window_end", "shopId"]
@@ -33,17 +32,13 @@ def _work(spark: SparkSession, job: str, work: str | None) -> str:
 
 
 def message_stream(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:
-    return stream_named_table(spark, tables_dir, "sale_messages", ENVELOPE_SCHEMA, max_files)
-
-
-def _spread(tables_dir: str) -> bool:
-    return is_single_file(tables_dir, "sale_messages")
+    return stream_named_table(spark, tables_dir, "sale_messages", ENVELOPE_SCHEMA, max_files or MAX_FILES_PER_TRIGGER)
 
 
 # --- the consumer ------------------------------------------------------------------------------
 
 def run_complete_totals(envelopes: DataFrame, work: str, preview_rows: int = 0,
-                        processing_time: str | None = None, dedup: bool = True, spread: bool = False):
+                        processing_time: str | None = None, dedup: bool = True, topic: str = SALE_TOPIC):
     """The consumer in complete output mode; the table holds the latest complete result.
 
     ``dedup`` keeps each log position once (needed for stored replays; a Kafka
@@ -51,10 +46,11 @@ def run_complete_totals(envelopes: DataFrame, work: str, preview_rows: int = 0,
     keep no de-duplication state).
     """
     table = f"{work}/totals"
-    totals = consumer.consumer_totals(envelopes, dedup=dedup, spread=spread)
+    totals = consumer.consumer_totals(envelopes, topic, dedup=dedup)
 
     def write(batch, batch_id):
         consumer.flat_totals(batch).write.mode("overwrite").parquet(table)
+        return table
     sink = runner.with_preview(write, preview_rows) if preview_rows else write
     query = runner.run(totals, sink, f"{work}/checkpoint", mode="complete",
                        processing_time=processing_time)
@@ -65,8 +61,7 @@ def shop_minute_revenue_stream(spark: SparkSession, tables_dir: str, work: str |
                                preview_rows: int = 0) -> DataFrame:
     """The consumer job: stream the sale topic, keep per-shop per-minute totals, complete output."""
     work = _work(spark, "shop_minute_revenue_stream", work)
-    _, table = run_complete_totals(message_stream(spark, tables_dir), work, preview_rows,
-                                   spread=_spread(tables_dir))
+    _, table = run_complete_totals(message_stream(spark, tables_dir), work, preview_rows)
     return spark.read.parquet(table)
 
 
@@ -78,25 +73,19 @@ def replay_stream(spark: SparkSession, source_dir: str, max_files: int | None =
     return reader.parquet(source_dir)
 
 
-def resume_complete_totals(spark: SparkSession, source_dir: str, work: str, max_files: int | None = None) -> DataFrame:
-    """Run (or resume) the complete-mode consumer over the replay files in ``source_dir``."""
-    _, table = run_complete_totals(replay_stream(spark, source_dir, max_files), work)
-    return spark.read.parquet(table)
-
-
 def run_update_totals(envelopes: DataFrame, work: str, watermark: str = "5 minutes",
                       preview_rows: int = 0, processing_time: str | None = None, dedup: bool = True,
-                      spread: bool = False):
+                      topic: str = SALE_TOPIC):
     """The consumer in update output mode, with late rows past the watermark dropped.
 
     Each micro-batch's changed groups are stored in a changelog keyed by batch
     id; :func:`latest_totals` gives every group's latest emission.
     """
     table = f"{work}/changes"
-    totals = consumer.consumer_totals(envelopes, watermark=watermark, dedup=dedup, spread=spread)
+    totals = consumer.consumer_totals(envelopes, topic, watermark=watermark, dedup=dedup)
 
     def write(batch, batch_id):
-        merge.append_changes(consumer.flat_totals(batch), table, batch_id)
+        return merge.append_changes(consumer.flat_totals(batch), table, batch_id)
     sink = runner.with_preview(write, preview_rows) if preview_rows else write
     query = runner.run(totals, sink, f"{work}/checkpoint", mode="update", processing_time=processing_time)
     return query, table
@@ -120,19 +109,11 @@ def run_update_sale_totals(sales: DataFrame, work: str, watermark: str = "5 minu
     return query, table
 
 
-def update_totals_from_files(spark: SparkSession, source_dir: str, work: str, max_files: int = 1,
-                             watermark: str = "5 minutes") -> DataFrame:
-    """Update-mode consumer over replay files in ``source_dir``, ``max_files`` per micro-batch."""
-    _, table = run_update_totals(replay_stream(spark, source_dir, max_files), work, watermark)
-    return latest_totals(spark, table)
-
-
 def shop_minute_revenue_update_stream(spark: SparkSession, tables_dir: str, work: str | None = None,
                                       preview_rows: int = 0) -> DataFrame:
     """The watermark experiment on the stored log: update output, late rows dropped."""
     work = _work(spark, "shop_minute_revenue_update_stream", work)
-    _, table = run_update_totals(message_stream(spark, tables_dir), work, preview_rows=preview_rows,
-                                 spread=_spread(tables_dir))
+    _, table = run_update_totals(message_stream(spark, tables_dir), work, preview_rows=preview_rows)
     return latest_totals(spark, table)
 
 
@@ -143,10 +124,11 @@ def console_preview(spark: SparkSession, tables_dir: str, rows: int = 20, work:
     """
     work = _work(spark, "console_preview", work)
     preview = f"{work}/preview"
-    totals = consumer.consumer_totals(message_stream(spark, tables_dir), spread=_spread(tables_dir))
+    totals = consumer.consumer_totals(message_stream(spark, tables_dir))
 
     def keep_preview(batch, batch_id):
         consumer.flat_totals(batch).limit(rows).write.mode("overwrite").parquet(preview)
+        return preview
     runner.run(totals, runner.with_preview(keep_preview, rows), f"{work}/checkpoint", mode="complete")
     return spark.read.parquet(preview)
 
@@ -154,15 +136,15 @@ def console_preview(spark: SparkSession, tables_dir: str, rows: int = 20, work:
 # --- merges into stored totals -------------------------------------------------------------------
 
 def run_merge_stream(envelopes: DataFrame, table: str, checkpoint: str, processing_time: str | None = None,
-                     dedup: bool = True, spread: bool = False):
+                     dedup: bool = True):
     """Stream datable sales; each micro-batch's totals are added to the stored table exactly once."""
-    sales = consumer.datable(consumer.decoded_sale_stream(envelopes, dedup=dedup, spread=spread,
+    sales = consumer.datable(consumer.decoded_sale_stream(envelopes, dedup=dedup,
                                                           fields=("transactionTimestamp", "shopId", "totalCost")))
 
     def write(batch, batch_id):
         from tillflow.operators.rollup import revenue_totals
         merge.merge_totals(batch.sparkSession, revenue_totals(batch), table, batch_id,
-                           TOTAL_KEYS, ["total_cost"], ["txn_count"], how="add")
+                           TOTAL_KEYS, ["total_cost"], ["txn_count"], how="add", source=checkpoint)
     return runner.run(sales, write, checkpoint, mode="append", processing_time=processing_time)
 
 
@@ -170,7 +152,7 @@ def minute_totals_merge_stream(spark: SparkSession, tables_dir: str, work: str |
     """Stream the sale topic into stored per-shop per-minute totals, merging every micro-batch."""
     work = _work(spark, "minute_totals_merge_stream", work)
     table = f"{work}/totals"
-    run_merge_stream(message_stream(spark, tables_dir), table, f"{work}/checkpoint", spread=_spread(tables_dir))
+    run_merge_stream(message_stream(spark, tables_dir), table, f"{work}/checkpoint")
     return merge.read_totals(spark, table, TOTAL_COLUMNS)
 
 
@@ -186,20 +168,21 @@ def backfill_records_into_totals(spark: SparkSession, tables_dir: str, work: str
     """Add the typed exports' per-shop per-minute totals to the totals built from the log.
 
     The stored table starts as the batch backfill of the log; the exports are
-    merged under ``backfill_id`` (default: derived from the export's
-    location), so running the same backfill again changes nothing.
+    merged under ``backfill_id``, so running the same backfill again changes
+    nothing.  A ``work`` folder may hold earlier backfills, so it needs an id.
     """
+    if work and not backfill_id:
+        raise ValueError("name the backfill when merging into an existing folder")
     from tillflow.operators.rollup import revenue_totals
     from tillflow.plans.message_log import minute_revenue
-    from tillflow.sources.tables import read_table, table_location
+    from tillflow.sources.tables import read_table
     work = _work(spark, "backfill_records_into_totals", work)
     table = f"{work}/totals"
     merge.merge_totals(spark, minute_revenue(read_table(spark, tables_dir, "sale_messages")), table,
                        "log-backfill", TOTAL_KEYS, ["total_cost"], ["txn_count"], how="add")
     records = revenue_totals(read_table(spark, tables_dir, "sale_records"))
-    batch = backfill_id or f"records:{table_location(tables_dir, 'sale_records')}"
-    for _ in range(2):  # the second pass is the rerun, which must change nothing
-        merge.merge_totals(spark, records, table, batch, TOTAL_KEYS, ["total_cost"], ["txn_count"], how="add")
+    merge.merge_totals(spark, records, table, backfill_id or "records", TOTAL_KEYS, ["total_cost"], ["txn_count"],
+                       how="add")
     return merge.read_totals(spark, table, TOTAL_COLUMNS)
 
 
@@ -213,7 +196,7 @@ def stream_decode_to_table(spark: SparkSession, tables_dir: str, work: str | Non
     """
     work = _work(spark, "stream_decode_to_table", work)
     sales_table, quarantine_table = f"{work}/sales", f"{work}/quarantine"
-    classified = consumer.classified_sale_stream(message_stream(spark, tables_dir), spread=_spread(tables_dir))
+    classified = consumer.classified_sale_stream(message_stream(spark, tables_dir))
 
     def write(batch, batch_id):
         batch = batch.persist()
@@ -241,37 +224,47 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str, work: str | None
 
 
 def file_stream_record_totals(spark: SparkSession, tables_dir: str, work: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
-    """Typed exports read as a file stream with a declared schema; per-shop minute totals, complete output."""
+                              max_files: int | None = None, processing_time: str | None = None) -> DataFrame:
+    """Typed exports read as a file stream with a declared schema; per-shop minute totals, complete output.
+
+    With ``processing_time`` the stream runs until stopped and takes up new files;
+    otherwise it ends with the files present.
+    """
     work = _work(spark, "file_stream_record_totals", work)
     table = f"{work}/totals"
-    records = stream_named_table(spark, tables_dir, "sale_records", SALE_RECORD_SCHEMA, max_files)
+    records = stream_named_table(spark, tables_dir, "sale_records", SALE_RECORD_SCHEMA,
+                                 max_files or MAX_FILES_PER_TRIGGER)
     totals = streaming_revenue_totals(records, watermark=None)
 
     def write(batch, batch_id):
         flatten_window(batch).select(*TOTAL_COLUMNS).write.mode("overwrite").parquet(table)
-    runner.run(totals, write, f"{work}/checkpoint", mode="complete")
+    runner.run(totals, write, f"{work}/checkpoint", mode="complete",
+               processing_time=processing_time).awaitTermination()
     return spark.read.parquet(table)
 
 
 def stream_sale_message_producer(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC,
                                  seed: int = DEFAULT_SEED, work: str | None = None,
-                                 publish: str = "table", servers: str | None = None) -> DataFrame:
+                                 publish: str = "table", servers: str | None = None,
+                                 processing_time: str | None = None) -> DataFrame:
     """The producer as a stream: ticks in, drawn and priced sale messages out, checkpointed.
 
+    With ``processing_time`` it keeps publishing for new ticks until stopped.
+
     ``publish="kafka"`` streams the messages to the broker; ``publish="table"``
     writes them to a Parquet sink whose commit log makes each micro-batch land once.
     """
     work = _work(spark, "stream_sale_message_producer", work)
     ticks = stream_named_table(spark, tables_dir, "sale_ticks", TICK_SCHEMA)
     messages = as_messages(synthesize(spark, tables_dir, ticks, seed), topic)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     if publish == "kafka":
         from tillflow.sources.kafka import kafka_stream_writer
-        query = kafka_stream_writer(messages, f"{work}/checkpoint", servers=servers).trigger(availableNow=True).start()
+        query = kafka_stream_writer(messages, f"{work}/checkpoint", servers=servers).trigger(**trigger).start()
         query.awaitTermination()
         return messages
     out = f"{work}/messages"
     query = (messages.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(**trigger).start())
     query.awaitTermination()
     return spark.read.parquet(out)

@@ -29,23 +29,6 @@ def select_topic(log: DataFrame, topic: str = SALE_TOPIC) -> DataFrame:
     return log.filter(F.col("topic") == F.lit(topic))
 
 
-def spread_by_position(log: DataFrame) -> DataFrame:
-    """Hash-distribute a log read in fewer splits than the cluster has cores.
-
-    Decoding is CPU-bound; a log stored in a few large row groups would
-    otherwise be decoded by a few tasks.  Distributing on the log position
-    also satisfies the later de-duplication, so no exchange is added there.
-    A log read in many splits - the normal case at scale - is left alone, and
-    its de-duplication shuffles only narrow decoded rows.
-    """
-    if log.isStreaming:
-        return log
-    cores = log.sparkSession.sparkContext.defaultParallelism
-    if log.rdd.getNumPartitions() >= cores:
-        return log
-    return log.repartition(cores, *POSITION)
-
-
 def unique_messages(log: DataFrame) -> DataFrame:
     """Each log position once; copies of a position are equal rows, so whole-row distinct suffices."""
     return log.distinct()
@@ -53,14 +36,14 @@ def unique_messages(log: DataFrame) -> DataFrame:
 
 def read_topic(log: DataFrame, topic: str = SALE_TOPIC) -> DataFrame:
     """One topic from its earliest offset: each (partition, offset) once, envelope unchanged."""
-    return unique_messages(spread_by_position(select_topic(log, topic)))
+    return unique_messages(select_topic(log, topic))
 
 
 def decoded_messages(log: DataFrame, topic: str = SALE_TOPIC,
                      carry: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Every message of ``topic`` once, with its position, ``carry`` columns and decoded fields."""
     keep = (*POSITION, *carry)
-    decoded = decode_sales(spread_by_position(select_topic(log, topic)), "value", keep=keep)
+    decoded = decode_sales(select_topic(log, topic), "value", keep=keep)
     return decoded.dropDuplicates(list(POSITION))
 
 
@@ -73,7 +56,7 @@ def datable_sales(log: DataFrame, topic: str = SALE_TOPIC,
     the optimizer would push it into the scan and parse every payload twice.
     """
     keep = (*POSITION, *carry)
-    decoded = decode_sales(spread_by_position(select_topic(log, topic)), "value", keep=keep)
+    decoded = decode_sales(select_topic(log, topic), "value", keep=keep)
     cols = list(dict.fromkeys([*keep, "transactionTimestamp", *fields]))
     unique = decoded.select(*cols).dropDuplicates(list(POSITION))
     return unique.filter(F.col("transactionTimestamp").isNotNull())
@@ -83,5 +66,5 @@ def classified_messages(log: DataFrame, topic: str = SALE_TOPIC,
                         carry: tuple[str, ...] = ("timestamp",)) -> DataFrame:
     """Every message of ``topic`` once, decoded, with its decode ``outcome`` and text ``raw``."""
     keep = (*POSITION, *carry)
-    decoded = decode_sales_with_outcome(spread_by_position(select_topic(log, topic)), "value", keep=keep)
+    decoded = decode_sales_with_outcome(select_topic(log, topic), "value", keep=keep)
     return decoded.distinct()

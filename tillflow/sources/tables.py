@@ -45,6 +45,10 @@ SCHEMAS = {
 }
 
 
+# Files that one micro-batch takes at most, so that a backlog is worked off in steps.
+MAX_FILES_PER_TRIGGER = 100
+
+
 def table_location(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
@@ -64,7 +68,7 @@ def is_single_file(tables_dir: str, name: str) -> bool:
 
 
 def stream_named_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of table ``name`` in ``tables_dir`` with a declared schema.
 
     A table stored as a folder of part files streams from that folder; a

@@ -27,37 +27,28 @@ from tillflow.sources.messages import POSITION, SALE_TOPIC, select_topic
 TOTAL_COLUMNS = ["window_start", "window_end", "shopId", "total_cost", "txn_count"]
 
 
-def _topic_rows(envelopes: DataFrame, topic: str, spread: bool) -> DataFrame:
-    msgs = select_topic(envelopes, topic)
-    # Spreading on the log position parallelises decoding of a few large input splits, and the
-    # de-duplication below reuses that partitioning.
-    return msgs.repartition(*POSITION) if spread else msgs
-
-
 def decoded_sale_stream(envelopes: DataFrame, topic: str = SALE_TOPIC, dedup: bool = True,
-                        spread: bool = False, fields: tuple[str, ...] = SALE_FIELDS) -> DataFrame:
+                        fields: tuple[str, ...] = SALE_FIELDS) -> DataFrame:
     """Each message of ``topic`` once, decoded; works on streaming and batch frames.
 
     Decoding comes first, so the de-duplication state and shuffle hold only
-    narrow decoded rows.  ``spread`` hash-distributes the raw messages first,
-    for sources read in fewer splits than there are cores.
+    narrow decoded rows.
     """
-    decoded = decode_sales(_topic_rows(envelopes, topic, spread), "value", keep=(*POSITION, "timestamp"))
+    decoded = decode_sales(select_topic(envelopes, topic), "value", keep=(*POSITION, "timestamp"))
     decoded = decoded.select(*POSITION, "timestamp", *fields)
     return decoded.dropDuplicates(list(POSITION)) if dedup else decoded
 
 
-def classified_sale_stream(envelopes: DataFrame, topic: str = SALE_TOPIC, dedup: bool = True,
-                           spread: bool = False) -> DataFrame:
-    decoded = decode_sales_with_outcome(_topic_rows(envelopes, topic, spread), "value",
+def classified_sale_stream(envelopes: DataFrame, topic: str = SALE_TOPIC, dedup: bool = True) -> DataFrame:
+    decoded = decode_sales_with_outcome(select_topic(envelopes, topic), "value",
                                         keep=(*POSITION, "timestamp"))
     return decoded.dropDuplicates(list(POSITION)) if dedup else decoded
 
 
 def consumer_totals(envelopes: DataFrame, topic: str = SALE_TOPIC, size: str = "1 minute",
-                    watermark: str | None = "5 minutes", dedup: bool = True, spread: bool = False) -> DataFrame:
+                    watermark: str | None = "5 minutes", dedup: bool = True) -> DataFrame:
     """Revenue and transaction count per shop per event-time window (``window`` struct kept)."""
-    sales = decoded_sale_stream(envelopes, topic, dedup, spread,
+    sales = decoded_sale_stream(envelopes, topic, dedup,
                                 fields=("transactionTimestamp", "shopId", "totalCost"))
     return streaming_revenue_totals(sales, size=size, watermark=watermark)
 

@@ -22,6 +22,8 @@ output, whose rows are already cumulative).  Keys match null-safely.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -37,7 +39,9 @@ def _day_number(time_col: str):
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -96,9 +100,13 @@ def combine(old: DataFrame | None, new: DataFrame, keys: list[str], sums: list[s
 
 def merge_totals(spark: SparkSession, batch: DataFrame, table: str, batch_id: str | int,
                  keys: list[str], sums: list[str], counts: list[str], how: str = "add",
-                 time_col: str = "window_start") -> None:
-    """Merge ``batch`` into the stored ``table`` exactly once for ``batch_id``."""
-    batch_id = str(batch_id)
+                 time_col: str = "window_start", source: str = "") -> None:
+    """Merge ``batch`` into the stored ``table`` exactly once for ``batch_id`` of ``source``.
+
+    Streams number their micro-batches from 0, so each names itself as ``source``.
+    """
+    origin = hashlib.sha256(source.encode()).hexdigest()[:16] if source else "backfill"
+    batch_id = f"{origin}-{batch_id}"
     states = _states(spark, table, batch_id)
     if states:
         # A re-run micro-batch must still execute: stateful operators upstream commit their
@@ -106,7 +114,8 @@ def merge_totals(spark: SparkSession, batch: DataFrame, table: str, batch_id: st
         batch.write.format("noop").mode("overwrite").save()
     if "applied" in states:
         return
-    staging = f"{table}_staging/batch={batch_id}"
+    # A batch is staged only after the one before it was applied, so one copy is enough.
+    staging = f"{table}_staging/{origin}"
     if "staged" not in states:
         new = batch.withColumn(PARTITION_COL, _day_number(time_col)).persist()
         try:
@@ -133,9 +142,11 @@ def read_totals(spark: SparkSession, table: str, columns: list[str]) -> DataFram
 
 # --- changelogs of update output -----------------------------------------------------------------
 
-def append_changes(batch: DataFrame, changelog: str, batch_id: int) -> None:
+def append_changes(batch: DataFrame, changelog: str, batch_id: int) -> str:
     """Store one micro-batch of update output under its batch id (a re-run rewrites the same folder)."""
-    batch.write.mode("overwrite").parquet(f"{changelog}/batch_id={batch_id}")
+    path = f"{changelog}/batch_id={batch_id}"
+    batch.write.mode("overwrite").parquet(path)
+    return path
 
 
 def latest_changes(spark: SparkSession, changelog: str, keys: list[str], values: list[str]) -> DataFrame:

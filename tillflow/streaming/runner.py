@@ -15,15 +15,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-BatchFn = Callable[[DataFrame, int], None]
+BatchFn = Callable[[DataFrame, int], str | None]
 
 
 def with_preview(sink: BatchFn, rows: int = 20) -> BatchFn:
-    """Print each micro-batch's first ``rows`` rows untruncated, then pass it to ``sink``."""
+    """``sink``, which returns where it wrote, followed by the first ``rows`` rows written, untruncated."""
     def run(batch: DataFrame, batch_id: int) -> None:
+        path = sink(batch, batch_id)
         print(f"Batch: {batch_id}")
-        batch.show(rows, truncate=False)
-        sink(batch, batch_id)
+        batch.sparkSession.read.parquet(path).show(rows, truncate=False)
     return run
 
 
