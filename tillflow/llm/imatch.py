@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.plans.storage import materialize
+
 SLOTS = 1 << 18
 # Terms in more than 2 % of the documents or less than one in a million are left out.
 MIN_IDF, MAX_IDF = 3.9, 13.8
@@ -43,7 +45,8 @@ def _slot(term: Column) -> Column:
 def build_lexicon(docs: DataFrame, min_idf: float = MIN_IDF, max_idf: float = MAX_IDF) -> bytes:
     """One byte for each slot of the frequency table: 1 if its terms are within the band."""
     hashes = F.array_distinct(F.transform(term_hashes(F.col("text")), _slot))
-    counts = docs.select(F.explode(F.concat(hashes, F.array(F.lit(-1)))).alias("slot")).groupBy("slot").count()
+    counts = materialize(docs.select(F.explode(F.concat(hashes, F.array(F.lit(-1)))).alias("slot"))
+                         .groupBy("slot").count(), "term-frequencies")
     total = counts.where("slot = -1").select("count").first()
     idf = F.log(F.lit(total[0] if total else 1) / F.col("count"))
     lexicon = bytearray(b"\1" * SLOTS)
