@@ -165,10 +165,17 @@ def test_stream_dedup_passes_each_position_once(spark, sf0001):
 
 def test_decode_to_tables_splits_every_message_once(spark, sf0001):
     from tillflow.plans import streams
-    sales = streams.stream_decode_to_table(spark, sf0001)
+    from tests.compare import assert_same_rows, duck_rows, spark_rows
+    from tests.conftest import duck_for
+    from tillflow.plans.message_log_sql import QUARANTINED_MESSAGES_SQL
+    work = tempfile.mkdtemp(prefix="decode-")
+    sales = streams.stream_decode_to_table(spark, sf0001, work)
     log = spark.read.parquet(f"{sf0001}/sale_messages.parquet").filter("topic = 'shops_records'")
     positions = log.select("partition", "offset").distinct().count()
-    quarantined = spark.read.parquet(f"{sales.inputFiles()[0].split('/sales/')[0]}/quarantine")
+    quarantined = streams.quarantine_of_stream(spark, work)
+    columns = ["partition", "offset", "timestamp", "reason", "raw"]
+    assert_same_rows(spark_rows(quarantined, columns), duck_rows(duck_for(sf0001), QUARANTINED_MESSAGES_SQL, columns),
+                     [0, 1], label="quarantine")
     assert sales.count() + quarantined.count() == positions
     assert sales.join(quarantined, ["partition", "offset"]).count() == 0
 

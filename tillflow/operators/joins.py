@@ -1,8 +1,8 @@
 """Joins against small lookup tables, broadcast only behind a size check.
 
-``bounded_broadcast`` counts the rows of the candidate side, combined per task.  Within the bound it is broadcast; beyond it the frame is returned
-unchanged and Spark plans a shuffle join.  The count reads the lookup table,
-never the large side.
+``bounded_broadcast`` counts the rows of the candidate side, combined per task.
+Within the bound it is broadcast; beyond it the frame is returned unchanged and
+Spark plans a shuffle join.  The count reads the lookup table, never the large side.
 """
 
 from __future__ import annotations

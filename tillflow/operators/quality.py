@@ -53,22 +53,26 @@ def payload_fields(log: DataFrame, topic: str, declared=SALE_FIELDS) -> DataFram
     return counts.withColumn("in_schema", F.col("field").isin(*declared))
 
 
-def repeated_payloads(messages: DataFrame) -> DataFrame:
-    """Payload bytes held by two or more distinct log positions.
+def repeated_payloads(log: DataFrame) -> DataFrame:
+    """Payload bytes held by two or more distinct log positions; null payloads do not count.
 
-    ``messages`` has one row per position with ``partition``, ``timestamp`` and
-    ``value``.  The first aggregation combines per (payload, partition), so a
-    hot payload costs one row per task and partition before the final one.
+    Payloads are counted by their SHA-256, first per partition, so a hot payload
+    costs one row per task and partition.  Only the payload at the first position
+    of each repeated hash is then fetched from the log.
     """
-    per_partition = (messages.groupBy("value", "partition")
-                     .agg(F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first_seen"),
-                          F.max("timestamp").alias("last_seen")))
-    report = (per_partition.groupBy("value")
-              .agg(F.sum("n").cast("bigint").alias("copies"), F.min("first_seen").alias("first_seen"),
-                   F.max("last_seen").alias("last_seen"), F.count(F.lit(1)).alias("partitions")))
-    return (report.filter(F.col("copies") >= 2)
-            .select(payload_text(F.col("value")).alias("payload"), "copies", "first_seen",
-                    "last_seen", "partitions"))
+    messages = log.where("value is not null").select(
+        *POSITION, "timestamp", F.unhex(F.sha2("value", 256)).alias("digest")).distinct()
+    per_partition = messages.groupBy("digest", "partition").agg(
+        F.count(F.lit(1)).alias("n"), F.min("offset").alias("offset"), F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"))
+    repeated = per_partition.groupBy("digest").agg(
+        F.min(F.struct(*POSITION)).alias("first"), F.sum("n").cast("bigint").alias("copies"),
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.count(F.lit(1)).alias("partitions")).where("copies >= 2")
+    report = ["copies", "first_seen", "last_seen", "partitions"]
+    fetched = repeated.select("digest", "first.*", *report).join(log.select(*POSITION, "value"), list(POSITION))
+    # The log can hold a position more than once.
+    return fetched.groupBy("digest", *report).agg(F.first("value").alias("value")).drop("digest")
 
 
 def offset_coverage(log: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ JOBS = {
         (producer, ["backdate_late_ticks", "tick_record_slots", "weight_intervals", "weighted_shop_assignment",
                     "distribution_validation", "synthetic_sale_records", "sale_message_producer"]),
         (events, ["events_minute_totals", "events_hour_totals", "events_json_roundtrip", "price_lineitems"]),
-        (streams, ["shop_minute_revenue_stream", "shop_minute_revenue_update_stream", "console_preview",
+        (streams, ["shop_minute_revenue_stream", "console_preview",
                    "minute_totals_merge_stream", "backfill_records_into_totals", "stream_decode_to_table",
                    "stream_dedup_messages", "file_stream_record_totals", "stream_sale_message_producer"]),
     ]

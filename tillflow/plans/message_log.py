@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.codec import SALE_FIELDS, decode_sales_with_outcome, payload_text, sale_json
+from tillflow.functions.codec import SALE_FIELDS, decode_sales, payload_text, sale_json
 from tillflow.functions.money import sum_cents
 from tillflow.functions.timecols import duration_us, floor_time, seconds_between, shift_time
 from tillflow.operators import lateness, quality
 from tillflow.operators.pricing import line_total, with_unit_price
 from tillflow.operators.rollup import bucket_totals, revenue_totals, sliding_totals
-from tillflow.plans.storage import replace_table
+from tillflow.plans.storage import materialize, replace_table
 from tillflow.session import table_path
 from tillflow.sources.messages import (POSITION, SALE_TOPIC, classified_messages, datable_sales,
                                        decoded_messages, read_topic, select_topic,
@@ -51,10 +51,9 @@ def decode_sale_messages(spark: SparkSession, tables_dir: str, topic: str = SALE
     return decoded_messages(_log(spark, tables_dir), topic, carry=()).select(*POSITION, *SALE_FIELDS)
 
 
-def quarantined_messages(log: DataFrame, topic: str = SALE_TOPIC) -> DataFrame:
-    """Messages without a readable event time, with the reason and the payload text."""
-    rows = classified_messages(log, topic)
-    bad = rows.filter(F.col("transactionTimestamp").isNull())
+def undatable(classified: DataFrame) -> DataFrame:
+    """Classified messages without a readable event time, with the reason and the payload text."""
+    bad = classified.filter(F.col("transactionTimestamp").isNull())
     return bad.select(*POSITION, "timestamp", F.col("outcome").alias("reason"), "raw")
 
 
@@ -62,7 +61,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, topic: str = S
                             table: str | None = None) -> DataFrame:
     """Set aside undatable sale messages in a quarantine table, with a reason."""
     path = table or table_path(spark, "sale_quarantine")
-    return replace_table(quarantined_messages(_log(spark, tables_dir), topic), path)
+    return replace_table(undatable(classified_messages(_log(spark, tables_dir), topic)), path)
 
 
 def decode_quality_summary(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
@@ -83,12 +82,10 @@ def dedup_replayed_messages(spark: SparkSession, tables_dir: str, table: str | N
 
 def duplicate_payload_report(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC) -> DataFrame:
     """Sales resent by producers: identical payload bytes at two or more offsets."""
-    log = select_topic(_log(spark, tables_dir), topic)
-    decoded = decode_sales_with_outcome(log, "value", keep=(*POSITION, "timestamp", "value"))
-    datable = (decoded.select(*POSITION, "timestamp", "value", "transactionTimestamp")
-               .distinct().filter(F.col("transactionTimestamp").isNotNull())
-               .drop("transactionTimestamp"))
-    return quality.repeated_payloads(datable)
+    repeated = quality.repeated_payloads(select_topic(_log(spark, tables_dir), topic))
+    found = decode_sales(repeated, "value", keep=("value", "copies", "first_seen", "last_seen", "partitions"))
+    return found.filter(F.col("transactionTimestamp").isNotNull()).select(
+        payload_text(F.col("value")).alias("payload"), "copies", "first_seen", "last_seen", "partitions")
 
 
 def offset_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +93,9 @@ def offset_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.offset_coverage(_log(spark, tables_dir))
 
 
-def clean_sale_messages(log: DataFrame, topic: str = SALE_TOPIC, clean_topic: str = CLEAN_TOPIC) -> DataFrame:
-    """Every datable sale once, re-encoded as canonical compact JSON for ``clean_topic``."""
-    sales = datable_sales(log, topic, carry=())
+def clean_sale_messages(classified: DataFrame, clean_topic: str = CLEAN_TOPIC) -> DataFrame:
+    """Every datable sale of the classified messages, as canonical compact JSON for ``clean_topic``."""
+    sales = classified.filter(F.col("transactionTimestamp").isNotNull())
     return sales.select(F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
                         F.lit(clean_topic).alias("topic"), sale_json().alias("value"))
 
@@ -109,11 +106,11 @@ def clean_sale_topic(spark: SparkSession, tables_dir: str, clean_topic: str = CL
 
     ``publish="kafka"`` sends the messages (keyless) to ``clean_topic``;
     ``publish="table"`` stores them as the topic's table.  Either way the
-    undatable messages go to the quarantine table.
+    undatable messages go to the quarantine table.  The log is decoded once.
     """
-    log = _log(spark, tables_dir)
-    clean = clean_sale_messages(log, SALE_TOPIC, clean_topic)
-    replace_table(quarantined_messages(log), table_path(spark, "sale_quarantine"))
+    classified = materialize(classified_messages(_log(spark, tables_dir)), "classified-messages")
+    clean = clean_sale_messages(classified, clean_topic)
+    replace_table(undatable(classified), table_path(spark, "sale_quarantine"))
     if publish == "kafka":
         from tillflow.sources.kafka import write_kafka_batch
         write_kafka_batch(clean.select(F.lit(None).cast("binary").alias("key"), "value", "topic"),

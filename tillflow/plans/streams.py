@@ -12,12 +12,16 @@ Locations default to fresh folders under the session's shared folder; pass
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.codec import OUTCOME_READABLE, SALE_FIELDS
 from tillflow.operators.rollup import flatten_window, streaming_revenue_totals
+from tillflow.plans.message_log import minute_revenue
 from tillflow.plans.producer import DEFAULT_SEED, as_messages, synthesize
+from tillflow.plans.storage import materialize
 from tillflow.session import run_folder
 from tillflow.sources.messages import LOG_POSITION, POSITION, SALE_TOPIC
 from tillflow.sources.tables import (ENVELOPE_SCHEMA, MAX_FILES_PER_TRIGGER, SALE_RECORD_SCHEMA, TICK_SCHEMA, stream_named_table)
@@ -109,12 +113,41 @@ def run_update_sale_totals(sales: DataFrame, work: str, watermark: str = "5 minu
     return query, table
 
 
-def shop_minute_revenue_update_stream(spark: SparkSession, tables_dir: str, work: str | None = None,
-                                      preview_rows: int = 0) -> DataFrame:
-    """The watermark experiment on the stored log: update output, late rows dropped."""
-    work = _work(spark, "shop_minute_revenue_update_stream", work)
-    _, table = run_update_totals(message_stream(spark, tables_dir), work, preview_rows=preview_rows)
-    return latest_totals(spark, table)
+def revisions(spark: SparkSession, changelog: str) -> DataFrame:
+    """Every emission in a totals changelog with its micro-batch id and the values that it revises."""
+    # A group has one row for each micro-batch that changed it before its window closed.
+    group = Window.partitionBy("window_start", "shopId").orderBy("batch_id")
+    return spark.read.parquet(changelog).select(
+        F.col("batch_id").cast("long").alias("batch_id"), *TOTAL_COLUMNS,
+        F.lag("total_cost").over(group).alias("prev_total_cost"),
+        F.lag("txn_count").over(group).alias("prev_txn_count"))
+
+
+def store_totals(spark: SparkSession, changelog: str, table: str) -> None:
+    """Store every group's latest emission as a totals table, which merges and repairs can change."""
+    merge.merge_totals(spark, latest_totals(spark, changelog), table, "changelog", TOTAL_KEYS, ["total_cost"],
+                       ["txn_count"], how="replace")
+
+
+def repair_totals(spark: SparkSession, table: str, log: DataFrame) -> DataFrame:
+    """Correct stored totals that lack sales, such as those dropped as too late, from the full ``log``.
+
+    Returns one row for each corrected group with its values before and after; a
+    group that was missing had no cost and no sales.  A second run finds nothing.
+    """
+    full, stored = minute_revenue(log).alias("full"), merge.read_totals(spark, table, TOTAL_COLUMNS).alias("stored")
+    same = (F.col("full.window_start") == F.col("stored.window_start")) & F.col("full.shopId").eqNullSafe(
+        F.col("stored.shopId"))
+    before = F.coalesce("stored.txn_count", F.lit(0)).cast("long")
+    repaired = materialize(full.join(stored, same, "left").where(before != F.col("full.txn_count")).select(
+        *[f"full.{key}" for key in TOTAL_KEYS], F.col("stored.total_cost").alias("stored_cost"),
+        before.alias("stored_count"), F.col("full.total_cost").alias("full_cost"),
+        F.col("full.txn_count").alias("full_count")), "repaired-totals")
+    corrected = repaired.select(*TOTAL_KEYS, F.col("full_cost").alias("total_cost"),
+                                F.col("full_count").alias("txn_count"))
+    merge.merge_totals(spark, corrected, table, f"repair-{uuid.uuid4().hex}", TOTAL_KEYS, ["total_cost"],
+                       ["txn_count"], how="replace")
+    return repaired
 
 
 def console_preview(spark: SparkSession, tables_dir: str, rows: int = 20, work: str | None = None) -> DataFrame:
@@ -174,7 +207,6 @@ def backfill_records_into_totals(spark: SparkSession, tables_dir: str, work: str
     if work and not backfill_id:
         raise ValueError("name the backfill when merging into an existing folder")
     from tillflow.operators.rollup import revenue_totals
-    from tillflow.plans.message_log import minute_revenue
     from tillflow.sources.tables import read_table
     work = _work(spark, "backfill_records_into_totals", work)
     table = f"{work}/totals"
@@ -191,25 +223,32 @@ def backfill_records_into_totals(spark: SparkSession, tables_dir: str, work: str
 def stream_decode_to_table(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Stream decoded sales into a sales table and undatable messages into a quarantine table.
 
-    Each micro-batch owns one folder per table, overwritten if the batch runs
-    again, so every message lands in exactly one table exactly once.
+    Each micro-batch is written once, to a folder of its own that is overwritten if
+    the batch runs again, so every message lands in exactly one table exactly once.
+    The tables are the two partitions ``quarantined`` of ``messages``;
+    :func:`quarantine_of_stream` reads the second.
     """
     work = _work(spark, "stream_decode_to_table", work)
-    sales_table, quarantine_table = f"{work}/sales", f"{work}/quarantine"
     classified = consumer.classified_sale_stream(message_stream(spark, tables_dir))
+    bad = F.col("outcome") != F.lit(OUTCOME_READABLE)
 
     def write(batch, batch_id):
-        batch = batch.persist()
-        try:
-            readable = F.col("outcome") == F.lit(OUTCOME_READABLE)
-            (batch.filter(readable).select(*POSITION, "timestamp", *SALE_FIELDS)
-             .write.mode("overwrite").parquet(f"{sales_table}/batch_id={batch_id}"))
-            (batch.filter(~readable).select(*POSITION, "timestamp", F.col("outcome").alias("reason"), "raw")
-             .write.mode("overwrite").parquet(f"{quarantine_table}/batch_id={batch_id}"))
-        finally:
-            batch.unpersist()
+        rows = batch.select(*POSITION, "timestamp", *SALE_FIELDS, F.when(bad, F.col("outcome")).alias("reason"),
+                            F.when(bad, F.col("raw")).alias("raw"), bad.alias("quarantined"))
+        rows.write.mode("overwrite").partitionBy("quarantined").parquet(f"{work}/messages/batch_id={batch_id}")
     runner.run(classified, write, f"{work}/checkpoint", mode="append")
-    return spark.read.parquet(sales_table).select(*POSITION, "timestamp", *SALE_FIELDS)
+    return _decoded_messages(spark, work).where("not quarantined").select(*POSITION, "timestamp", *SALE_FIELDS)
+
+
+def _decoded_messages(spark: SparkSession, work: str) -> DataFrame:
+    sale = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in SALE_RECORD_SCHEMA)
+    schema = f"partition int, offset long, timestamp timestamp, {sale}, reason string, raw string, quarantined boolean"
+    return spark.read.schema(schema).parquet(f"{work}/messages")
+
+
+def quarantine_of_stream(spark: SparkSession, work: str) -> DataFrame:
+    """The messages without a readable event time that ``stream_decode_to_table`` set aside in ``work``."""
+    return _decoded_messages(spark, work).where("quarantined").select(*POSITION, "timestamp", "reason", "raw")
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
