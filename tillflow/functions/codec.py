@@ -21,9 +21,8 @@ from pyspark.sql import types as T
 # The five sale fields, in wire order.
 SALE_FIELDS = ("transactionTimestamp", "shopId", "productId", "amount", "totalCost")
 
-# What the parser reads first: event time stays text so its shape can be checked.
-_WIRE_SCHEMA = T.StructType([
-    T.StructField("transactionTimestamp", T.StringType(), True),
+_SALE_SCHEMA = T.StructType([
+    T.StructField("transactionTimestamp", T.TimestampType(), True),
     T.StructField("shopId", T.IntegerType(), True),
     T.StructField("productId", T.IntegerType(), True),
     T.StructField("amount", T.IntegerType(), True),
@@ -69,46 +68,59 @@ def object_keys(text: Column) -> Column:
     return F.when(complete, F.json_object_keys(text))
 
 
-def _event_time(text: Column, raw: Column) -> Column:
-    ts_text = raw["transactionTimestamp"]
+def _event_time(text: Column, raw: Column, name: str) -> Column:
+    ts_text = raw[name]
     as_text = F.concat(ts_text, F.lit("Z")).try_cast("timestamp")
     # Digits alone may be a JSON integer or a quoted string; only the integer counts.
-    as_integer = F.from_json(text, "transactionTimestamp BIGINT")["transactionTimestamp"]
+    as_integer = F.from_json(text, T.StructType([T.StructField(name, T.LongType())]))[name]
     return (F.when(ts_text.rlike(EVENT_TIME_TEXT), as_text)
             .when(ts_text.rlike(_EPOCH_SECONDS_TEXT) & as_integer.isNotNull(),
                   F.timestamp_seconds(as_integer)))
 
 
-def _total_cost(text: Column, raw: Column) -> Column:
-    cost = raw["totalCost"]
+def _number(text: Column, raw: Column, name: str) -> Column:
+    number = raw[name]
     # The parser also turns the strings "NaN" and "Infinity" into doubles; those are not numbers.
-    cost_text = F.from_json(text, "totalCost STRING")["totalCost"]
-    return (F.when(F.isnan(cost), F.lit(None).cast("double"))
-            .when(cost.isin(float("inf"), float("-inf")) & ~cost_text.rlike("^-?[0-9]"),
+    number_text = F.from_json(text, T.StructType([T.StructField(name, T.StringType())]))[name]
+    return (F.when(F.isnan(number), F.lit(None).cast("double"))
+            .when(number.isin(float("inf"), float("-inf")) & ~number_text.rlike("^-?[0-9]"),
                   F.lit(None).cast("double"))
-            .otherwise(cost))
+            .otherwise(number))
 
 
-def decode_sales(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
-    """Decode the JSON payload in ``value_col`` into the five typed sale fields.
+def _string(text: Column, raw: Column, name: str) -> Column:
+    # The parser also renders numbers, objects and lists as text; those are not strings.
+    value = F.try_variant_get(F.try_parse_json(text), f"$['{name}']", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", raw[name])
+
+
+_FIELD_RULES = {T.TimestampType(): _event_time, T.DoubleType(): _number, T.StringType(): _string}
+
+
+def decode_fields(df: DataFrame, schema: T.StructType, value_col: str = "value",
+                  keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Decode the JSON payload in ``value_col`` into the typed fields of ``schema``.
 
     ``keep`` names input columns carried alongside the decoded fields.  The
     payload column may be binary (message bytes) or text.
     """
-    text = F.col("_sale_text")
-    staged = df.select(*keep, payload_text(F.col(value_col)).alias("_sale_text"))
-    enclosed = T.StructType([T.StructField("v", _WIRE_SCHEMA), T.StructField("_end", T.IntegerType())])
-    whole = staged.select(*keep, "_sale_text", F.from_json(_enclosed(text), enclosed, _STRICT).alias("_whole"))
-    parsed = whole.select(*keep, "_sale_text", F.when(F.col("_whole._end") == 1, F.col("_whole.v")).alias("_sale_raw"))
-    raw = F.col("_sale_raw")
-    return parsed.select(
-        *keep,
-        _event_time(text, raw).alias("transactionTimestamp"),
-        raw["shopId"].alias("shopId"),
-        raw["productId"].alias("productId"),
-        raw["amount"].alias("amount"),
-        _total_cost(text, raw).alias("totalCost"),
-    )
+    text = F.col("_payload_text")
+    staged = df.select(*keep, payload_text(F.col(value_col)).alias("_payload_text"))
+    # The parser reads event times as text first, so that their shape can be checked.
+    wire = T.StructType([T.StructField(f.name, T.StringType() if f.dataType == T.TimestampType() else f.dataType)
+                         for f in schema])
+    enclosed = T.StructType([T.StructField("v", wire), T.StructField("_end", T.IntegerType())])
+    whole = staged.select(*keep, "_payload_text", F.from_json(_enclosed(text), enclosed, _STRICT).alias("_whole"))
+    parsed = whole.select(*keep, "_payload_text", F.when(F.col("_whole._end") == 1, F.col("_whole.v")).alias("_raw"))
+    raw = F.col("_raw")
+    return parsed.select(*keep, *(
+        _FIELD_RULES.get(f.dataType, lambda text, raw, name: raw[name])(text, raw, f.name).alias(f.name)
+        for f in schema))
+
+
+def decode_sales(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Decode the JSON payload in ``value_col`` into the five typed sale fields."""
+    return decode_fields(df, _SALE_SCHEMA, value_col, keep)
 
 
 def decode_sales_with_outcome(df: DataFrame, value_col: str = "value",

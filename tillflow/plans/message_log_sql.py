@@ -278,3 +278,23 @@ SELECT {_bucket('transactionTimestamp', 60_000_000)} AS window_start,
        shopId, sum(totalCost) AS total_cost, count(*) AS txn_count
 FROM both_sources GROUP BY ALL
 """
+
+AUDIT_EVENTS_BY_MINUTE_SQL = f"""
+WITH msg AS (
+  SELECT decode(min(value)) AS t FROM sale_messages WHERE topic = 'shop_audit' GROUP BY "partition", "offset"
+),
+obj AS (SELECT CASE WHEN json_valid(t) AND json_type(CASE WHEN json_valid(t) THEN t END) = 'OBJECT' THEN t END AS j FROM msg),
+events AS (
+  SELECT CASE WHEN json_type(j, '$.event') = 'VARCHAR' THEN json_extract_string(j, '$.event') END AS event,
+    CASE
+      WHEN json_type(j, '$.at') = 'VARCHAR' AND regexp_full_match(json_extract_string(j, '$.at'), '{_TIME_TEXT}')
+        THEN TRY_CAST(json_extract_string(j, '$.at') || '+00' AS TIMESTAMPTZ)
+      WHEN json_type(j, '$.at') IN ('BIGINT', 'UBIGINT')
+        THEN to_timestamp(TRY_CAST(json_extract_string(j, '$.at') AS BIGINT))
+    END AS event_time
+  FROM obj
+)
+SELECT {_bucket('event_time', 60_000_000)} AS window_start, window_start + INTERVAL 1 MINUTE AS window_end, event,
+       count(*) AS event_count
+FROM events WHERE event_time IS NOT NULL GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillflow.functions.codec import OUTCOME_READABLE, SALE_FIELDS
 from tillflow.operators.rollup import flatten_window, streaming_revenue_totals
@@ -23,8 +24,9 @@ from tillflow.plans.message_log import minute_revenue
 from tillflow.plans.producer import DEFAULT_SEED, as_messages, synthesize
 from tillflow.plans.storage import materialize
 from tillflow.session import run_folder
-from tillflow.sources.messages import LOG_POSITION, POSITION, SALE_TOPIC
-from tillflow.sources.tables import (ENVELOPE_SCHEMA, MAX_FILES_PER_TRIGGER, SALE_RECORD_SCHEMA, TICK_SCHEMA, stream_named_table)
+from tillflow.sources.messages import AUDIT_TOPIC, LOG_POSITION, POSITION, SALE_TOPIC
+from tillflow.sources.tables import (AUDIT_EVENT_SCHEMA, ENVELOPE_SCHEMA, MAX_FILES_PER_TRIGGER, SALE_RECORD_SCHEMA,
+                                     TICK_SCHEMA, stream_named_table)
 from tillflow.streaming import consumer, merge, runner
 
 TOTAL_KEYS = ["window_start", "window_end", "shopId"]
@@ -69,6 +71,28 @@ def shop_minute_revenue_stream(spark: SparkSession, tables_dir: str, work: str |
     return spark.read.parquet(table)
 
 
+def run_event_counts(envelopes: DataFrame, work: str, topic: str, schema: T.StructType, time_field: str,
+                     group_field: str, processing_time: str | None = None, dedup: bool = True):
+    """Messages of any topic per group and minute, complete output; the table holds the latest result.
+
+    With ``processing_time`` the query runs until stopped.  ``envelopes`` may be a
+    Kafka subscription, which takes the broker and the starting position.
+    """
+    table = f"{work}/counts"
+    counts = consumer.event_counts(envelopes, topic, schema, time_field, group_field, dedup=dedup)
+
+    def write(batch, batch_id):
+        flatten_window(batch).write.mode("overwrite").parquet(table)
+    return runner.run(counts, write, f"{work}/checkpoint", mode="complete", processing_time=processing_time), table
+
+
+def audit_event_minute_counts_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Till audit events per kind and minute: the consumer on another topic with another payload."""
+    work = _work(spark, "audit_event_minute_counts_stream", work)
+    _, table = run_event_counts(message_stream(spark, tables_dir), work, AUDIT_TOPIC, AUDIT_EVENT_SCHEMA, "at", "event")
+    return spark.read.parquet(table)
+
+
 def replay_stream(spark: SparkSession, source_dir: str, max_files: int | None = None) -> DataFrame:
     """Envelope files landing anywhere under ``source_dir``, oldest first, read once each."""
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("recursiveFileLookup", "true")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.codec import SALE_FIELDS, decode_sales, decode_sales_with_outcome
 
 SALE_TOPIC = "shops_records"
+AUDIT_TOPIC = "shop_audit"
 POSITION = ("partition", "offset")
 LOG_POSITION = ("topic", "partition", "offset")
 

@@ -38,6 +38,14 @@ TICK_SCHEMA = T.StructType([
     T.StructField("late", T.BooleanType(), True),
 ])
 
+# The payload of till audit messages.
+AUDIT_EVENT_SCHEMA = T.StructType([
+    T.StructField("auditId", T.LongType(), True),
+    T.StructField("tillId", T.StringType(), True),
+    T.StructField("event", T.StringType(), True),
+    T.StructField("at", T.TimestampType(), True),
+])
+
 SCHEMAS = {
     "sale_messages": ENVELOPE_SCHEMA,
     "sale_records": SALE_RECORD_SCHEMA,

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tillflow.functions.codec import SALE_FIELDS, decode_sales, decode_sales_with_outcome
+from tillflow.functions.codec import SALE_FIELDS, decode_fields, decode_sales, decode_sales_with_outcome
 from tillflow.operators.rollup import flatten_window, streaming_revenue_totals
 from tillflow.sources.messages import POSITION, SALE_TOPIC, select_topic
 
@@ -53,6 +54,22 @@ def consumer_totals(envelopes: DataFrame, topic: str = SALE_TOPIC, size: str = "
     return streaming_revenue_totals(sales, size=size, watermark=watermark)
 
 
+def event_counts(envelopes: DataFrame, topic: str, schema: T.StructType, time_field: str, group_field: str,
+                 size: str = "1 minute", watermark: str = "5 minutes", dedup: bool = True) -> DataFrame:
+    """Messages of any topic per ``group_field`` and event-time window (``window`` struct kept).
+
+    ``schema`` declares the payload's fields; messages without a readable
+    ``time_field`` are left out, a null group is a group.
+    """
+    wanted = T.StructType([schema[time_field], schema[group_field]])
+    events = decode_fields(select_topic(envelopes, topic), wanted, keep=POSITION)
+    if dedup:
+        events = events.dropDuplicates(list(POSITION))
+    return (events.withWatermark(time_field, watermark)
+            .groupBy(F.window(time_field, size).alias("window"), group_field)
+            .agg(F.count(F.lit(1)).alias("event_count")))
+
+
 def flat_totals(batch: DataFrame) -> DataFrame:
     return flatten_window(batch).select(*TOTAL_COLUMNS)
 
