@@ -47,6 +47,15 @@ def test_added_kinds():
     assert not find_spans("The iban of the account number was passport to none.")
 
 
+def test_identifiers_after_cues_in_any_case():
+    for text, number in [
+            ("Account Number: 12345678", "12345678"), ("Social Security Number: 123-45-6789", "123-45-6789"),
+            ("Passport No. X1234567", "X1234567"), ("PASSPORT NO X1234567", "X1234567"),
+            ("\u0130 Account No: 12345678", "12345678"), ("IBAN NO93 8601 1117 947", "NO93 8601 1117 947"),
+            ("Iban Number: NO 9386011117947", "NO 9386011117947")]:
+        assert [text[a:b] for a, b, k in find_spans(text) if k == "account"] == [number], text
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 1), (1, "", 2), (2, "é a@b.cd", 3), (2, "é a@b.cd", 3), (3, "1" * 200_000, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, spans int")

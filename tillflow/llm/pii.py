@@ -38,7 +38,9 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _URL = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)*(:[0-9]+)?([/?#][^\s\"'<>()]*)?")
 _HANDLE = re.compile(r"[A-Za-z0-9_]{3,30}(?![A-Za-z0-9_@])")
-_IDENTIFIER = re.compile(r"(?:\s|[:#=]|number|no\.?|is){0,4}([A-Z0-9](?:[\x20-]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
+# Joining words in capitals stand alone; NO and IS also begin the bank account numbers of two countries.
+_IDENTIFIER = re.compile(r"(?:\s|[:#=]|number|no\.?|is|(?!NO(?:\x20?[0-9]){13}(?![0-9])|IS(?:\x20?[0-9]){24})"
+                         r"(?i:number|no|is)(?![A-Za-z0-9])\.?){0,4}([A-Z0-9](?:[\x20-]?[A-Z0-9]){5,33})(?![A-Za-z0-9])")
 
 SPAN_TYPE = T.ArrayType(T.StructType([
     T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()),
@@ -54,8 +56,7 @@ def _anchors() -> ahocorasick.Automaton:
     for word, name in [("@", "at"), ("+", "plus"), *((s, "scheme") for s in SCHEMES)]:
         automaton.add_word(word, (name, len(word)))
     for cue in IDENTIFIER_CUES:
-        for form in (cue, cue.capitalize(), cue.upper()):
-            automaton.add_word(form, ("cue", len(form)))
+        automaton.add_word(cue, ("cue", len(cue)))
     automaton.make_automaton()
     return automaton
 
@@ -127,7 +128,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             done["account"] = m.end(1)
             found.append((m.start(1), m.end(1), "account"))
 
-    for last, (name, length) in _anchors().iter(text):
+    # Only the dotted capital I changes its length in lower case.
+    for last, (name, length) in _anchors().iter(text.replace("\u0130", " ").lower()):
         start = last - length + 1
         if name == "digit":
             digit(start)
@@ -136,7 +138,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
         elif name == "plus":
             plus(start)
         elif name == "scheme":
-            scheme(start, last + 1)
+            if text.startswith(SCHEMES, start):
+                scheme(start, last + 1)
         else:
             cue(start, last + 1)
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
