@@ -26,6 +26,19 @@ def test_links(spark):
     assert link_conversations(messages.limit(0)).count() == 0
 
 
+def test_repeated_and_empty_messages(spark):
+    messages = [
+        (1, "a", 1, "continue"), (2, "a", 2, "> continue\nFirst part"),
+        (3, "a", 3, "> > continue\n> First part\ncontinue"), (4, "a", 4, "> > First part\n> continue\nSecond part"),
+        (11, "b", 1, "A question"), (12, "b", 2, "> A question\n"), (13, "b", 3, "> > A question\n> \nAnyone?"),
+        (21, "c", 1, "The beginning"), (22, "c", 3, "> > The beginning\n> This message is lost\nAn answer"),
+    ]
+    rows = link_conversations(spark.createDataFrame(messages, "message_id long, mailbox string, sent int, text string"))
+    assert {r.message_id: (r.parent_id, r.depth) for r in rows.collect()} == {
+        1: (None, 0), 2: (1, 1), 3: (2, 2), 4: (3, 3), 11: (None, 0), 12: (11, 1), 13: (12, 2),
+        21: (None, 0), 22: (21, 1)}
+
+
 def test_long_chains_and_common_lines(spark):
     chain = [(i, "m", i, f"> line {i - 1} of the chain\nline {i} of the chain\nThanks") for i in range(40)]
     chain += [(100 + i, "m", 100 + i, "> Thanks\nThanks") for i in range(200)]
