@@ -13,4 +13,7 @@ applies it to the ``documents`` (or ``conversations``) table of a folder:
 * ``exact_dedup`` - exact copies by naming text blocks.
 * ``near_dedup``  - near copies by consistent weighted sampling.
 * ``toxicity``    - a character n-gram classifier.
+* ``warc``, ``capture_index`` - web archives, and an index that finds records by address.
+* ``alignment``   - how the tokens of two tokenizers line up.
+* ``whitening``   - embeddings on their leading components.
 """
