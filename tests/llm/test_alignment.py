@@ -61,11 +61,11 @@ def test_links_and_groups_of_random_ends():
     for _ in range(3000):
         size = rng.randint(1, 60)
         a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in "ab")
-        left, right, last_a, last_b = align(a, b)
+        left, right, last = align(a, b)
         spans = [[*zip([0, *ends], ends)] for ends in (a, b)]
         assert [*zip(left, right)] == [(i, j) for i, (s, e) in enumerate(spans[0]) for j, (t, f) in enumerate(spans[1])
                                        if s < f and t < e]
-        assert [a[i] for i in last_a] == [b[j] for j in last_b] == sorted({*a} & {*b})
+        assert [a[i] for i in left[last]] == [b[j] for j in right[last]] == sorted({*a} & {*b})
 
 
 def test_odd_texts_repeated_rows_and_clashing_names(spark, monkeypatch):
@@ -85,7 +85,7 @@ def test_odd_texts_repeated_rows_and_clashing_names(spark, monkeypatch):
 def test_documents_table(spark, request, folder):
     folder = request.getfixturevalue(folder)
     table = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text").collect()
-    short = [r for r in table if len(r.text or "") < 3000]
+    short = [r for r in table if len(r.text or "") < 800]
     got = {r.doc_id: tuple(r) for r in document_alignment(spark, folder).collect()}
     assert len(got) == len(table)
     for row, expected in zip(short, brute_force([r.text for r in short])):

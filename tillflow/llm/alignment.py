@@ -38,6 +38,10 @@ BLOCK_CHARS = 8_000_000
 # Texts encoded in one call of a tokenizer.
 _CALL_CHARS = 500_000
 _BITS = 32
+# How byte-level vocabularies cut a text before merging.
+_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_GAP = 2000
+_GAP = re.compile(rf"\s{{{_LONG_GAP}}}")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -48,23 +52,34 @@ def _byte_of_character() -> dict[str, int]:
 
 
 class ByteTokenizer:
-    """A byte-level vocabulary of the ``tokenizers`` library; special tokens' strings are plain text."""
+    """A byte-level vocabulary of the ``tokenizers`` library; special tokens' strings are plain text.
+
+    The vocabulary's ids are also its merge ranks, so the faster ``tiktoken`` gives the
+    same tokens.  It fails on very long runs of white space; these texts go to the library.
+    """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self._library = Tokenizer.from_file(path)
-        self._library.encode_special_tokens = True
+        from tiktoken import Encoding
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         letters = _byte_of_character()
-        ids = spec["model"]["vocab"]
-        special = {t["content"] for t in spec["added_tokens"]}
-        self.pieces = [b""] * (1 + max([*ids.values(), *(t["id"] for t in spec["added_tokens"])]))
-        for string, number in ids.items():
+        ids, special = spec["model"]["vocab"], {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self._path, self.pieces = path, [b""] * (1 + max([*ids.values(), *special.values()]))
+        for string, number in (ids | special).items():
             self.pieces[number] = string.encode() if string in special else bytes(map(letters.__getitem__, string))
+        ranks = {self.pieces[number]: number for string, number in ids.items() if string not in special}
+        self._encode = Encoding(path, pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    @functools.cached_property
+    def _library(self):
+        from tokenizers import Tokenizer
+        library = Tokenizer.from_file(self._path)
+        library.encode_special_tokens = True
+        return library
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._library.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        return [self._library.encode(" " + t, add_special_tokens=False).ids if len(t) > _LONG_GAP and _GAP.search(t)
+                else self._encode(" " + t) for t in texts]
 
 
 class PieceTokenizer:
@@ -88,39 +103,31 @@ def load_tokenizer(path: str) -> ByteTokenizer | PieceTokenizer:
     return (ByteTokenizer if path.endswith(".json") else PieceTokenizer)(path)
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
+def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Links and groups of two rising lists of ends, of which the last is common.
 
-    Returns the indexes in ``a`` and in ``b`` of each pair of tokens that overlap, and
-    the indexes of the last token of each group in ``a`` and in ``b``.
+    Returns the indexes in ``a`` and in ``b`` of each pair of tokens that overlap, in
+    order, and whether the pair is the last of its group.
     """
-    left, right, last_a, last_b = [], [], [], []
+    # Stretches of links along a diagonal: where they begin in a and in b, and their length.
+    found = []
     i = j = 0
     n = len(a)
     while i < n:
-        # At the present shift j - i, find how many ends agree.
+        # At the present shift j - i, probe how far the ends agree, then halve the step that failed.
         size, step = 0, 1
-        while step:
-            end = i + size + step
-            if end <= n and a[i + size:end] == b[j + size:j + size + step]:
-                size += step
-                step *= 2
-            elif step > 1 and size:
-                # The first difference lies within this step: halve it.
-                step //= 2
-                while step:
-                    end = i + size + step
-                    if end <= n and a[i + size:end] == b[j + size:j + size + step]:
-                        size += step
-                    step //= 2
-            else:
+        while a[i + size:i + size + step] == b[j + size:j + size + step]:
+            size += step
+            step *= 2
+            if i + size >= n:
                 break
+        while step > 1:
+            step //= 2
+            if a[i + size:i + size + step] == b[j + size:j + size + step]:
+                size += step
         if size:
-            ones_a, ones_b = range(i, i + size), range(j, j + size)
-            left += ones_a
-            right += ones_b
-            last_a += ones_a
-            last_b += ones_b
+            size = min(size, n - i)
+            found += i, j, size
             i += size
             j += size
             if i == n:
@@ -128,42 +135,53 @@ def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int],
         # An irregular group: step on the side that ends first until both end together.
         x, y = a[i], b[j]
         while x != y:
-            left.append(i)
-            right.append(j)
+            found += i, j, 1
             if x < y:
                 i += 1
                 x = a[i]
             else:
                 j += 1
                 y = b[j]
-        left.append(i)
-        right.append(j)
-        last_a.append(i)
-        last_b.append(j)
+        found += i, j, 1
         i += 1
         j += 1
-    return left, right, last_a, last_b
+    from_a, from_b, sizes = np.array(found).reshape(-1, 3).T
+    before = np.cumsum(sizes) - sizes
+    along = np.arange(sizes.sum())
+    left, right = np.repeat(from_a - before, sizes) + along, np.repeat(from_b - before, sizes) + along
+    return left, right, np.array(a)[left] == np.array(b)[right]
+
 
+def group_text(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray, marks: np.ndarray) -> bytes:
+    """The groups as ``a1,a2|b1;a3|b2,b3``, from each group's last token in ``a`` and in ``b``.
 
-def group_text(a: np.ndarray, b: np.ndarray, last_a: list[int], last_b: list[int],
-               marks: tuple[list[str], list[str]]) -> str:
-    """The groups as ``a1,a2|b1;a3|b2,b3``; ``marks`` has every id with either character behind it."""
-    ends_a, ends_b = np.array(last_a), np.array(last_b)
-    a, b = a * 2, b * 2 + len(marks[0])
-    a[ends_a] += 1
-    b[ends_b] += 1
+    ``marks`` holds the text of each id with the character that follows it.
+    """
+    a, b = a * 2, b * 2 + 1
+    a[ends_a] += _AFTER
+    b[ends_b] += _AFTER
     # Before a token stand all of its own side before it and the other side's earlier groups.
     before_a = np.repeat(np.append(0, ends_b[:-1] + 1), np.diff(ends_a, prepend=-1))
     before_b = np.repeat(ends_a + 1, np.diff(ends_b, prepend=-1))
     woven = np.empty(len(a) + len(b), np.int64)
     woven[np.arange(len(a)) + before_a] = a
     woven[np.arange(len(b)) + before_b] = b
-    return "".join(map((marks[0] + marks[1]).__getitem__, woven.tolist()))[:-1]
+    letters = marks[woven].view(np.uint8)
+    return letters[letters != 0][:-1].tobytes()
+
+
+# Place of the texts of tokens that end their side of a group, behind those of all other tokens.
+_AFTER = 2 * 10**6
 
 
-@functools.lru_cache(maxsize=2)
-def _marks(size_a: int, size_b: int) -> tuple[list[str], list[str]]:
-    return ([f"{i}{c}" for i in range(size_a) for c in ",|"], [f"{i}{c}" for i in range(size_b) for c in ",;"])
+@functools.lru_cache(maxsize=1)
+def _marks(size: int) -> np.ndarray:
+    """The ids below ``size`` as text, padded with zero bytes: twice with a comma, and from ``_AFTER`` on with | and ;."""
+    marks = np.zeros(_AFTER + 2 * size, "S8")
+    for i in range(size):
+        marks[2 * i:2 * i + 2] = b"%d," % i
+        marks[_AFTER + 2 * i:_AFTER + 2 * i + 2] = b"%d|" % i, b"%d;" % i
+    return marks.view(np.uint64)
 
 
 def _calls(texts: list[str]) -> Iterator[list[str]]:
@@ -208,7 +226,7 @@ def link_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFram
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = load_tokenizer(tokenizer_a), load_tokenizer(tokenizer_b)
-        marks = _marks(len(first.pieces), len(second.pieces))
+        marks = _marks(max(len(first.pieces), len(second.pieces)))
         sizes_a, sizes_b = (np.fromiter(map(len, t.pieces), np.int64) for t in (first, second))
         piece_a, piece_b = first.pieces.__getitem__, second.pieces.__getitem__
         nothing = np.empty(0, np.int64)
@@ -224,9 +242,9 @@ def link_tokens(docs: DataFrame, tokenizer_a: str, tokenizer_b: str) -> DataFram
                         times.append(nothing)
                         continue
                     a, b = np.array(a), np.array(b)
-                    left, right, last_a, last_b = align(np.cumsum(sizes_a[a]).tolist(), np.cumsum(sizes_b[b]).tolist())
-                    counts.append((len(a), len(b), len(last_a), len(left)))
-                    digests.append(hashlib.sha256(group_text(a, b, last_a, last_b, marks).encode()).hexdigest())
+                    left, right, last = align(np.cumsum(sizes_a[a]).tolist(), np.cumsum(sizes_b[b]).tolist())
+                    counts.append((len(a), len(b), np.count_nonzero(last), len(left)))
+                    digests.append(hashlib.sha256(group_text(a, b, left[last], right[last], marks)).hexdigest())
                     linked, often = np.unique(a[left] << _BITS | b[right], return_counts=True)
                     pairs.append(linked)
                     times.append(often)
