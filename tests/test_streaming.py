@@ -86,7 +86,8 @@ def _collect_batches(spark, landing, mode):
         seen[batch_id] = sorted((r.window_start.strftime("%H:%M"), r.shopId, r.total_cost, r.txn_count)
                                 for r in rows)
     work = tempfile.mkdtemp(prefix="trace-run-")
-    query = runner.run(consumer.consumer_totals(_stream(spark, landing)), sink, f"{work}/chk", mode=mode)
+    totals = consumer.revised_totals if mode == "update" else consumer.consumer_totals
+    query = runner.run(totals(_stream(spark, landing)), sink, f"{work}/chk", mode=mode)
     return seen, query
 
 
@@ -94,7 +95,10 @@ def test_update_output_follows_recorded_trace(spark, trace_landing):
     seen, query = _collect_batches(spark, trace_landing, "update")
     emitted = [seen[b] for b in sorted(seen) if seen[b]]
     assert emitted == [sorted(u) for u in UPDATES]
-    assert runner.dropped_by_watermark(query) == 1
+    assert sum(dropped for _, _, dropped in runner.observed_drops(query)) == 1
+    # Positions are forgotten with their windows: only sales from 08:52 on are still remembered.
+    positions = [o.numRowsTotal for o in query.recentProgress[-1].stateOperators if o.operatorName == "dedupe"]
+    assert sum(positions) == sum(sale[0] >= "08:52" for batch in TRACE for sale in batch) == 11
 
 
 def test_complete_output_drops_nothing(spark, trace_landing):
@@ -245,3 +249,50 @@ def test_consumer_follows_the_named_topic(spark):
     spark.createDataFrame([row], ENVELOPE_SCHEMA).write.mode("overwrite").parquet(landing)
     _, table = streams.run_complete_totals(_stream(spark, landing), work, topic="other_shops", preview_rows=5)
     assert [r.total_cost for r in spark.read.parquet(table).collect()] == [40.0]
+
+
+def test_late_messages_are_counted_one_by_one(spark):
+    """Made up for the test: three late sales of one shop and minute, one of them delivered twice."""
+    landing, work = tempfile.mkdtemp(prefix="drops-"), tempfile.mkdtemp(prefix="drops-run-")
+    broker = dt.datetime(2019, 3, 26, 9, 0, tzinfo=UTC)
+    late = [(10, "08:00:01.000"), (11, "08:00:02.000"), (12, "08:00:03.000"), (12, "08:00:03.000")]
+    for i, sales in enumerate([[(0, "08:50:00.000")], [(1, "08:51:00.000")], [*late, (13, "08:52:00.000")]]):
+        rows = [(None, _payload(t, 1, 2, 1, 1.0).encode(), "shops_records", 0, offset, broker, 0) for offset, t in sales]
+        spark.createDataFrame(rows, ENVELOPE_SCHEMA).coalesce(1).write.parquet(f"{landing}/b{i}")
+        time.sleep(1.05)
+    from tillflow.plans import streams
+    query, table = streams.run_update_totals(_stream(spark, landing), work, count_drops=True)
+    assert sum(dropped for _, _, dropped in runner.observed_drops(query)) == 3
+    assert {r.txn_count for r in streams.latest_totals(spark, table).collect()} == {1}
+
+
+def test_producer_and_consumer_run_until_stopped(spark, sf0001):
+    """New ticks are sold and counted while both sides run."""
+    from pyspark.sql import functions as F
+
+    from tillflow.plans import streams
+    tables, work = tempfile.mkdtemp(prefix="shop-"), tempfile.mkdtemp(prefix="shop-run-")
+    for name in ("shop_weights", "product_weights", "amount_weights", "product_prices"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{tables}/{name}.parquet")
+    ticks = spark.read.parquet(f"{sf0001}/sale_ticks.parquet").orderBy("tickId").limit(40).cache()
+    first = ticks.orderBy("tickId").limit(15)
+    first.coalesce(1).write.parquet(f"{tables}/sale_ticks.parquet")
+    producing, consuming, table = streams.start_shop(spark, tables, work, topic="any_topic")
+
+    def sold_in(published):
+        producing.processAllAvailable()
+        consuming.processAllAvailable()
+        sold = spark.read.parquet(table).groupBy("window_start").agg(F.sum("txn_count").alias("n")).collect()
+        event = F.col("tickTime") - F.expr("CASE WHEN late THEN INTERVAL 5 MINUTES ELSE INTERVAL 0 MINUTES END")
+        asked = published.groupBy(F.date_trunc("minute", event).alias("m")).agg(F.sum("numberRecords").alias("n"))
+        assert {tuple(r) for r in sold} == {tuple(r) for r in asked.where("n > 0").collect()}
+
+    try:
+        sold_in(first)
+        assert producing.isActive and consuming.isActive
+        ticks.join(first, "tickId", "left_anti").coalesce(1).write.mode("append").parquet(f"{tables}/sale_ticks.parquet")
+        sold_in(ticks)
+    finally:
+        producing.stop()
+        consuming.stop()
+    assert not producing.isActive and not consuming.isActive

@@ -53,8 +53,9 @@ def producer(args) -> None:
     from tillflow.plans import streams
     spark = _session(args)
     if args.stream:
-        streams.stream_sale_message_producer(spark, args.tables_dir, topic=args.topic, publish="kafka",
-                                             servers=args.servers, work=args.checkpoint, processing_time="10 seconds")
+        from tillflow.session import run_folder
+        streams.start_producer(spark, args.tables_dir, args.checkpoint or run_folder(spark, "producer"), args.topic,
+                               publish="kafka", servers=args.servers, processing_time="10 seconds").awaitTermination()
     else:
         prod.sale_message_producer(spark, args.tables_dir, topic=args.topic, publish="kafka", servers=args.servers)
 

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillflow.functions.codec import OUTCOME_READABLE, SALE_FIELDS
+from tillflow.operators.lateness import arrival_watermarks
 from tillflow.operators.rollup import flatten_window, streaming_revenue_totals
 from tillflow.plans.message_log import minute_revenue
 from tillflow.plans.producer import DEFAULT_SEED, as_messages, synthesize
 from tillflow.plans.storage import materialize
 from tillflow.session import run_folder
-from tillflow.sources.messages import AUDIT_TOPIC, LOG_POSITION, POSITION, SALE_TOPIC
+from tillflow.sources.messages import AUDIT_TOPIC, LOG_POSITION, POSITION, SALE_TOPIC, datable_sales
 from tillflow.sources.tables import (AUDIT_EVENT_SCHEMA, ENVELOPE_SCHEMA, MAX_FILES_PER_TRIGGER, SALE_RECORD_SCHEMA,
                                      TICK_SCHEMA, stream_named_table)
 from tillflow.streaming import consumer, merge, runner
@@ -103,14 +104,15 @@ def replay_stream(spark: SparkSession, source_dir: str, max_files: int | None =
 
 def run_update_totals(envelopes: DataFrame, work: str, watermark: str = "5 minutes",
                       preview_rows: int = 0, processing_time: str | None = None, dedup: bool = True,
-                      topic: str = SALE_TOPIC):
+                      topic: str = SALE_TOPIC, count_drops: bool = False):
     """The consumer in update output mode, with late rows past the watermark dropped.
 
     Each micro-batch's changed groups are stored in a changelog keyed by batch
-    id; :func:`latest_totals` gives every group's latest emission.
+    id; :func:`latest_totals` gives every group's latest emission.  With ``count_drops``
+    :func:`runner.observed_drops` counts every dropped message once.
     """
     table = f"{work}/changes"
-    totals = consumer.consumer_totals(envelopes, topic, watermark=watermark, dedup=dedup)
+    totals = consumer.revised_totals(envelopes, topic, watermark=watermark, dedup=dedup, count_drops=count_drops)
 
     def write(batch, batch_id):
         return merge.append_changes(consumer.flat_totals(batch), table, batch_id)
@@ -147,6 +149,38 @@ def revisions(spark: SparkSession, changelog: str) -> DataFrame:
         F.lag("txn_count").over(group).alias("prev_txn_count"))
 
 
+def drops_per_batch(spark: SparkSession, observed: list[tuple], log: DataFrame, delay: str = "5 minutes") -> DataFrame:
+    """What the running consumer dropped in each micro-batch, beside what an audit of its input calls late.
+
+    ``observed`` has a row of :func:`runner.observed_drops` for every micro-batch; ``log``
+    holds the sale messages with the ``batch_id`` and ``batch_start`` that they arrived in.
+    The audit's watermark moves with each arrival and the consumer's only between
+    micro-batches, so the consumer drops at most what the audit calls late.
+    """
+    # A batch is judged by the watermark that the one before it began with.
+    reached = {batch: watermark for batch, watermark, _ in observed if watermark.timestamp() > 0}
+    rows = [(batch, reached.get(batch - 1), dropped) for batch, _, dropped in observed]
+    dropped = spark.createDataFrame(rows, "batch_id long, watermark timestamp, dropped_sales long")
+    batch = ["batch_id", "batch_start"]
+    arrivals = arrival_watermarks(datable_sales(log, carry=("timestamp", *batch), fields=()), delay)
+    audited = arrivals.groupBy("batch_id").agg(F.count("*").alias("sales"), F.count_if("late").alias("late_sales"))
+    none = F.lit(0).cast("long")
+    return (log.select(*batch).distinct().join(dropped, "batch_id").join(audited, "batch_id", "left")
+            .select(*batch, "watermark", F.coalesce("sales", none).alias("sales"), "dropped_sales",
+                    F.coalesce("late_sales", none).alias("late_sales")))
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The groups that a stopped consumer still holds, read from its checkpoint without changing it."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    totals = operators.where("operatorName = 'stateStoreSave'").agg(F.max("operatorId")).first()[0]
+    state = spark.read.format("statestore").option("operatorId", totals).load(checkpoint)
+    # The state's values are the running aggregates, in the order in which the consumer computes them.
+    cost, count = (F.col("value")[field.name] for field in state.schema["value"].dataType.fields[-2:])
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("key.window.end").alias("window_end"),
+                        F.col("key.shopId").alias("shopId"), cost.alias("total_cost"), count.alias("txn_count"))
+
+
 def store_totals(spark: SparkSession, changelog: str, table: str) -> None:
     """Store every group's latest emission as a totals table, which merges and repairs can change."""
     merge.merge_totals(spark, latest_totals(spark, changelog), table, "changelog", TOTAL_KEYS, ["total_cost"],
@@ -306,28 +340,65 @@ def file_stream_record_totals(spark: SparkSession, tables_dir: str, work: str |
     return spark.read.parquet(table)
 
 
-def stream_sale_message_producer(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC,
-                                 seed: int = DEFAULT_SEED, work: str | None = None,
-                                 publish: str = "table", servers: str | None = None,
-                                 processing_time: str | None = None) -> DataFrame:
-    """The producer as a stream: ticks in, drawn and priced sale messages out, checkpointed.
-
-    With ``processing_time`` it keeps publishing for new ticks until stopped.
+def start_producer(spark: SparkSession, tables_dir: str, work: str, topic: str = SALE_TOPIC, seed: int = DEFAULT_SEED,
+                   publish: str = "table", servers: str | None = None, processing_time: str | None = None):
+    """Start publishing the sales that ticks ask for; returns the running query.
 
-    ``publish="kafka"`` streams the messages to the broker; ``publish="table"``
-    writes them to a Parquet sink whose commit log makes each micro-batch land once.
+    With ``processing_time`` it keeps publishing for new ticks until stopped, else it
+    ends with the ticks present.  ``publish="kafka"`` streams the messages to the broker;
+    ``publish="table"`` appends them to ``work/messages``, where each lands once.
     """
-    work = _work(spark, "stream_sale_message_producer", work)
     ticks = stream_named_table(spark, tables_dir, "sale_ticks", TICK_SCHEMA)
     messages = as_messages(synthesize(spark, tables_dir, ticks, seed), topic)
-    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     if publish == "kafka":
         from tillflow.sources.kafka import kafka_stream_writer
-        query = kafka_stream_writer(messages, f"{work}/checkpoint", servers=servers).trigger(**trigger).start()
-        query.awaitTermination()
-        return messages
-    out = f"{work}/messages"
-    query = (messages.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(**trigger).start())
-    query.awaitTermination()
-    return spark.read.parquet(out)
+        writer = kafka_stream_writer(messages, f"{work}/checkpoint", servers=servers)
+    else:
+        writer = (messages.writeStream.format("parquet").option("path", f"{work}/messages")
+                  .option("checkpointLocation", f"{work}/checkpoint"))
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
+
+
+def stream_sale_message_producer(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC,
+                                 seed: int = DEFAULT_SEED, work: str | None = None) -> DataFrame:
+    """The producer as a stream: ticks in, drawn and priced sale messages out, checkpointed."""
+    work = _work(spark, "stream_sale_message_producer", work)
+    start_producer(spark, tables_dir, work, topic, seed).awaitTermination()
+    return spark.read.parquet(f"{work}/messages")
+
+
+def start_shop(spark: SparkSession, tables_dir: str, work: str, topic: str = SALE_TOPIC, servers: str | None = None,
+               processing_time: str = "1 second"):
+    """Producer and consumer at once: new ticks become sales on ``topic``, and these totals per shop and minute.
+
+    Both run until stopped.  Returns the two queries and the table that always holds the
+    latest complete result.  With ``servers`` the topic is one of that Kafka broker, else
+    a folder of messages in ``work``.
+    """
+    producing = start_producer(spark, tables_dir, f"{work}/producer", topic, publish="kafka" if servers else "table",
+                               servers=servers, processing_time=processing_time)
+    if servers:
+        from tillflow.sources.kafka import read_kafka_stream
+        published = read_kafka_stream(spark, topic, servers)
+    else:
+        producing.processAllAvailable()
+        published = (spark.readStream.schema(ENVELOPE_SCHEMA).option("maxFilesPerTrigger", str(MAX_FILES_PER_TRIGGER))
+                     .parquet(f"{work}/producer/messages"))
+    # The producer's messages arrive once each, so no positions need remembering.
+    consuming, table = run_complete_totals(published, f"{work}/consumer", processing_time=processing_time, dedup=False,
+                                           topic=topic)
+    return producing, consuming, table
+
+
+def producer_consumer_totals(spark: SparkSession, tables_dir: str, topic: str = SALE_TOPIC,
+                             work: str | None = None) -> DataFrame:
+    """The totals of a consumer that ran beside the producer until all present ticks were sold."""
+    producing, consuming, table = start_shop(spark, tables_dir, _work(spark, "producer_consumer_totals", work), topic)
+    try:
+        producing.processAllAvailable()
+        consuming.processAllAvailable()
+    finally:
+        producing.stop()
+        consuming.stop()
+    return spark.read.parquet(table)

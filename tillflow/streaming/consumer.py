@@ -54,6 +54,26 @@ def consumer_totals(envelopes: DataFrame, topic: str = SALE_TOPIC, size: str = "
     return streaming_revenue_totals(sales, size=size, watermark=watermark)
 
 
+def revised_totals(envelopes: DataFrame, topic: str = SALE_TOPIC, size: str = "1 minute", watermark: str = "5 minutes",
+                   dedup: bool = True, count_drops: bool = False) -> DataFrame:
+    """Like :func:`consumer_totals`, for update output: state is kept for open windows only.
+
+    Copies of a message are found within its window, behind the watermark, so their
+    positions are forgotten when the window closes; a copy that comes later is too late
+    anyway.  That step also drops late messages one by one, so the running query counts
+    messages and not groups of them.  ``count_drops`` makes each count once where the log
+    repeats late messages, at the price of remembering every position.
+    """
+    sales = decoded_sale_stream(envelopes, topic, dedup and count_drops,
+                                fields=("transactionTimestamp", "shopId", "totalCost"))
+    sales = sales.withWatermark("transactionTimestamp", watermark).select(
+        *POSITION, F.window("transactionTimestamp", size).alias("window"), "shopId", "totalCost")
+    if dedup or count_drops:
+        sales = sales.dropDuplicates([*POSITION, "window"])
+    return sales.groupBy("window", "shopId").agg(F.sum("totalCost").alias("total_cost"),
+                                                 F.count(F.lit(1)).alias("txn_count"))
+
+
 def event_counts(envelopes: DataFrame, topic: str, schema: T.StructType, time_field: str, group_field: str,
                  size: str = "1 minute", watermark: str = "5 minutes", dedup: bool = True) -> DataFrame:
     """Messages of any topic per ``group_field`` and event-time window (``window`` struct kept).

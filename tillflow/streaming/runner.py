@@ -11,6 +11,7 @@ the whole batch to the driver.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -41,11 +42,17 @@ def run(df: DataFrame, sink: BatchFn, checkpoint: str, mode: str = "append",
     return query
 
 
-def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as too late, over its recent progress."""
-    total = 0
+def observed_drops(query: StreamingQuery) -> list[tuple[int, datetime, int]]:
+    """``(batch_id, watermark, dropped)`` of the query's recent micro-batches, oldest first.
+
+    ``watermark`` is the one reached before the batch; the next batch is judged by it.
+    ``dropped`` counts the rows that the query's operators turned away as too late.
+    """
+    batches = {}
     for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
-            total += int(value or 0)
-    return total
+        reached = datetime.fromisoformat(progress.eventTime.get("watermark", "1970-01-01T00:00:00.000Z"))
+        dropped = sum(int(operator.numRowsDroppedByWatermark) for operator in progress.stateOperators)
+        # A trigger without new data reports the last batch again, without drops.
+        before = batches.get(progress.batchId, (reached, 0))
+        batches[progress.batchId] = min(before[0], reached), before[1] + dropped
+    return [(batch, *seen) for batch, seen in sorted(batches.items())]
