@@ -208,8 +208,11 @@ def read_records(captures: DataFrame, folder: str, payload: bool = True) -> Data
             yield _table(found, names)
 
     share = F.floor(F.col("at") / _SHARE_BYTES)
-    return captures.select("file", "at", "length").repartition("file", share).sortWithinPartitions("file", "at").mapInArrow(
-        read, columns)
+    # Records are far larger than the rows that point to them: with a fixed number of
+    # tasks, adaptive execution does not join these into a few long ones.
+    tasks = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return captures.select("file", "at", "length").repartition(tasks, "file", share).sortWithinPartitions(
+        "file", "at").mapInArrow(read, columns)
 
 
 def _table(records: list[dict], names: list[str]) -> pa.RecordBatch:
