@@ -8,10 +8,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
+
+from tillflow.operators.joins import bounded_broadcast
 
 # Texts are handled in chunks of at most this many characters (or one text), so
 # that a worker's memory follows the chunk and not the number of rows in a batch.
 CHUNK_CHARS = 16_000_000
+# A file holds fewer rows than this power of two.
+_ROW_BITS = 40
 
 
 def with_text(docs: DataFrame) -> DataFrame:
@@ -50,7 +55,35 @@ def extend_batch(rows: pa.RecordBatch, schema: T.StructType, added: dict[str, pa
     return pa.RecordBatch.from_arrays(columns, names=names)
 
 
+def unused_name(docs: DataFrame, name: str = "row") -> str:
+    """``name``, with as many underscores before it as it takes to clash with no column of ``docs``."""
+    taken = {column.lower() for column in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
+def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
+    """``docs`` with a number for each row, the same in every read of the stored table.
+
+    It joins the row's place in its file to the file's place among all files, however
+    these are split into tasks.  Rows that do not come from Parquet files are numbered
+    in the order of their partitions, so such a frame must keep these.
+    """
+    file, place = unused_name(docs, "file"), unused_name(docs, "place")
+    try:
+        located = docs.withColumns({file: F.col("_metadata.file_path"), place: F.col("_metadata.row_index")})
+    except AnalysisException:
+        return docs.withColumn(name, F.monotonically_increasing_id())
+    # One path for each file of the table.
+    paths = sorted(r[0] for r in located.select(file).distinct().collect())
+    files = docs.sparkSession.createDataFrame([*zip(paths, range(len(paths)))], f"{file} string, {name} long")
+    return located.join(bounded_broadcast(files), file).withColumn(
+        name, F.shiftleft(name, _ROW_BITS) + F.col(place)).select(*docs.columns, name)
+
+
 def keep_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judged`` (``row, kept``) does not keep."""
-    gone = judged.where("not kept").select(F.col("row").alias("_row"))
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(gone, "_row", "left_anti").drop("_row")
+    row = unused_name(docs)
+    gone = judged.where("not kept").select(F.col("row").alias(row))
+    return numbered(docs, row).join(gone, row, "left_anti").select(*docs.columns)
