@@ -17,6 +17,8 @@ from tillflow.operators.joins import bounded_broadcast
 CHUNK_CHARS = 16_000_000
 # A file holds fewer rows than this power of two.
 _ROW_BITS = 40
+# Marks for rows: 64 to a row of a broadcast table, 262,144 rows at most.
+_MARK_BITS = 24
 
 
 def with_text(docs: DataFrame) -> DataFrame:
@@ -82,6 +84,20 @@ def numbered(docs: DataFrame, name: str = "row") -> DataFrame:
         name, F.shiftleft(name, _ROW_BITS) + F.col(place)).select(*docs.columns, name)
 
 
+def with_mark(docs: DataFrame, rows: DataFrame, row: str, name: str) -> DataFrame:
+    """``docs`` with ``name``: true where ``rows`` has the row's number ``row``, and for a few others.
+
+    The numbers are marked by their hash in a table of fixed size, so no row of
+    ``docs`` is moved; joins on the result must still name the row.
+    """
+    word, marks = unused_name(docs, "word"), unused_name(docs, "marks")
+    slot = F.pmod(F.xxhash64(row), F.lit(1 << _MARK_BITS))
+    place, bit = F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    marked = rows.groupBy(place.alias(word)).agg(F.bit_or(bit).alias(marks))
+    return docs.withColumn(word, place).join(F.broadcast(marked), word, "left").withColumn(
+        name, F.coalesce(F.col(marks).bitwiseAND(bit) != 0, F.lit(False))).select(*docs.columns, name)
+
+
 def keep_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
     """``docs`` without the rows that ``judged`` (``row, kept``) does not keep."""
     row = unused_name(docs)
