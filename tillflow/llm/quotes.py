@@ -56,6 +56,28 @@ def find_quoted_contexts(parsed: DataFrame) -> DataFrame:
             .groupBy("message_id").agg(F.min(F.struct("kind", "origin"))["origin"]["message_id"].alias("parent_id")))
 
 
+def find_beginnings(answers: DataFrame) -> DataFrame:
+    """``message_id, conversation_id, depth`` for all ``answers`` (``message_id, parent_id``).
+
+    Each step doubles the distance that a message looks back.  Messages that see the
+    beginning of their conversation take no further steps, so long conversations cost
+    the others nothing.
+    """
+    looking = answers.select("message_id", F.col("parent_id").alias("conversation_id"), F.lit(1).alias("depth"))
+    done = looking.limit(0)
+    while True:
+        ahead = looking.unionByName(done).select(F.col("message_id").alias("conversation_id"),
+                                                 F.col("conversation_id").alias("next"), F.col("depth").alias("more"))
+        stepped = materialize(looking.join(ahead, "conversation_id", "left").select(
+            "message_id", F.coalesce("next", "conversation_id").alias("conversation_id"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("looking")),
+            "conversation-steps")
+        done = done.unionByName(stepped.where("not looking").drop("looking"))
+        looking = stepped.where("looking").drop("looking")
+        if looking.isEmpty():
+            return done
+
+
 def link_conversations(messages: DataFrame) -> DataFrame:
     """One row for each message: ``mailbox, conversation_id, depth, sent, message_id, parent_id, text``.
 
@@ -92,17 +114,7 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     linked = materialize(parsed.join(parents, "message_id", "left").select(
         "mailbox", "message_id", "sent", "parent_id", F.trim(own).alias("text")), "linked-messages")
-    roots = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("conversation_id"),
-                          F.col("parent_id").isNotNull().cast("int").alias("depth"))
-    while True:
-        # Each step doubles the distance that a message looks back.
-        roots = materialize(roots, "conversation-roots")
-        ahead = roots.where("depth > 0").select(F.col("message_id").alias("conversation_id"),
-                                                F.col("conversation_id").alias("next"), F.col("depth").alias("more"))
-        if roots.join(ahead, "conversation_id", "left_semi").isEmpty():
-            break
-        roots = roots.join(ahead, "conversation_id", "left").select(
-            "message_id", F.coalesce("next", "conversation_id").alias("conversation_id"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-    return linked.join(roots, "message_id").select(
+    roots = linked.where("parent_id is null").select(
+        "message_id", F.col("message_id").alias("conversation_id"), F.lit(0).alias("depth"))
+    return linked.join(roots.unionByName(find_beginnings(linked.where("parent_id is not null"))), "message_id").select(
         "mailbox", "conversation_id", "depth", "sent", "message_id", "parent_id", "text")
