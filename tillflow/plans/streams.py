@@ -28,7 +28,7 @@ from tillflow.session import run_folder
 from tillflow.sources.messages import AUDIT_TOPIC, LOG_POSITION, POSITION, SALE_TOPIC, datable_sales
 from tillflow.sources.tables import (AUDIT_EVENT_SCHEMA, ENVELOPE_SCHEMA, MAX_FILES_PER_TRIGGER, SALE_RECORD_SCHEMA,
                                      TICK_SCHEMA, stream_named_table)
-from tillflow.streaming import consumer, merge, runner
+from tillflow.streaming import consumer, merge, runner, shop_clocks
 
 TOTAL_KEYS = ["window_start", "window_end", "shopId"]
 TOTAL_COLUMNS = consumer.TOTAL_COLUMNS
@@ -139,6 +139,19 @@ def run_update_sale_totals(sales: DataFrame, work: str, watermark: str = "5 minu
     return query, table
 
 
+def run_final_totals(envelopes: DataFrame, work: str, delay: str = "5 minutes", topic: str = SALE_TOPIC,
+                     processing_time: str | None = None):
+    """The consumer with a watermark per shop; each shop minute is appended to the table once, when final."""
+    table = f"{work}/final"
+    writer = (shop_clocks.final_totals(envelopes, topic, delay=delay).writeStream.format("parquet")
+              .option("path", table).option("checkpointLocation", f"{work}/checkpoint"))
+    if processing_time:
+        return writer.trigger(processingTime=processing_time).start(), table
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query, table
+
+
 def revisions(spark: SparkSession, changelog: str) -> DataFrame:
     """Every emission in a totals changelog with its micro-batch id and the values that it revises."""
     # A group has one row for each micro-batch that changed it before its window closed.
