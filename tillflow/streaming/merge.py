@@ -13,7 +13,9 @@ table format, exactly-once needs a small protocol, keyed by a batch id
 
 A failure before (2) completes leaves the table untouched, so the batch is
 recomputed; a failure after it re-applies the staged result, which is the same
-every time.  Either way a batch counts once.
+every time.  Either way a batch counts once.  Several streams may add to one
+table, but one after the other: merges that run at the same time can overwrite
+each other's days.
 
 ``how="add"`` adds the batch's sums and counts to stored rows;
 ``how="replace"`` overwrites stored rows with the batch's values (for update
