@@ -3,13 +3,16 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillflow.llm.scoring import ORDER, document_scores, score_texts
+from tillflow.llm.scoring import ORDER, _Counts, document_scores, score_texts
 
 
 def lower(text):
@@ -83,6 +86,26 @@ def test_nothing_to_learn_from_and_no_rows(spark):
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_counting_a_large_block_takes_memory_for_its_distinct_keys_only():
+    rng = np.random.default_rng(5)
+    pieces = [rng.integers(0, 400_000, 300_000, dtype=np.uint64) for _ in range(25)]
+    counts = _Counts()
+    tracemalloc.start()
+    try:
+        for i, piece in enumerate(pieces):
+            counts.add(piece, i % 5 > 0)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 48_000_000
+    found = pa.Table.from_batches(counts.batches(7))
+    everything = np.bincount(np.concatenate(pieces).astype(np.int64), minlength=400_000)
+    learned = np.bincount(np.concatenate([p for i, p in enumerate(pieces) if i % 5]).astype(np.int64), minlength=400_000)
+    held = np.flatnonzero(everything)
+    assert set(found["block"].to_pylist()) == {7}
+    assert (found["key"].to_numpy() == held).all() and (found["n"].to_numpy() == learned[held]).all()
+
+
 def test_documents_table(spark, sf0001):
     rows = [tuple(r) for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("doc_id", "text").collect()]
     got = document_scores(spark, sf0001).collect()

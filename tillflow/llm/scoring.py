@@ -14,7 +14,7 @@ between its levels; and each block is scored with its own answers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,9 +37,12 @@ _WORD = np.uint64(1 << 63)
 _END_WORD = np.uint64((1 << 63) | 1)
 _BLOCK_ROWS_BITS = 14
 _GROUP_BYTES = 1 << 19
+# Keys of several groups that wait to be counted together, and keys handed on at a time.
+_WAITING_KEYS = 1 << 19
+_BATCH_KEYS = 1 << 16
 
 
-def _groups(texts: pa.Array) -> Iterator[list[bytes]]:
+def _groups(texts: Iterable[pa.Scalar]) -> Iterator[list[bytes]]:
     """The lower-cased texts, a bounded number of bytes (or one text) at a time."""
     group, size = [], 0
     for text in texts:
@@ -72,57 +75,67 @@ def word_keys(contents: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Counts:
-    """Distinct keys with their counts, gathered piece by piece."""
+    """Distinct keys in order with their counts; at most ``_WAITING_KEYS`` more wait to be merged into them."""
 
     def __init__(self):
-        self._keys, self._counts, self._waiting = [], [], 0
+        self._keys, self._counts = np.empty(0, np.uint64), np.empty(0, np.int64)
+        self._pieces, self._waiting = [], 0
 
     def add(self, keys: np.ndarray, learn: bool) -> None:
         keys, counts = np.unique(keys, return_counts=True)
-        self._keys.append(keys)
-        self._counts.append(counts * learn)
-        self._waiting += len(keys)
-        if self._waiting > 4_000_000:
+        if self._waiting + len(keys) > _WAITING_KEYS:
             self._merge()
+        self._pieces.append((keys, counts * learn))
+        self._waiting += len(keys)
 
     def _merge(self) -> None:
-        keys, where = np.unique(np.concatenate(self._keys), return_inverse=True)
-        counts = np.bincount(where, np.concatenate(self._counts), len(keys)).astype(np.int64)
-        self._keys, self._counts, self._waiting = [keys], [counts], 0
-
-    def take(self) -> tuple[np.ndarray, np.ndarray]:
-        if not self._keys:
-            return np.empty(0, np.uint64), np.empty(0, np.int64)
+        if not self._waiting:
+            return
+        keys, counts = (np.concatenate(parts) for parts in zip(*self._pieces))
+        self._pieces, self._waiting = [], 0
+        order = np.argsort(keys, kind="stable")
+        keys, counts = keys[order], counts[order]
+        first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[first], np.add.reduceat(counts, first)
+        places = np.searchsorted(self._keys, keys)
+        held = places < len(self._keys)
+        held[held] = self._keys[places[held]] == keys[held]
+        self._counts[places[held]] += counts[held]
+        self._keys = np.insert(self._keys, places[~held], keys[~held])
+        self._counts = np.insert(self._counts, places[~held], counts[~held])
+
+    def batches(self, block: int) -> Iterator[pa.RecordBatch]:
+        """All keys and counts as rows of ``block``, a bounded number at a time."""
         self._merge()
-        return self._keys.pop(), self._counts.pop()
+        for start in range(0, len(self._keys), _BATCH_KEYS):
+            keys, counts = (a[start:start + _BATCH_KEYS] for a in (self._keys, self._counts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), block, np.int64)), pa.array(keys.view(np.int64)), pa.array(counts)],
+                names=["block", "key", "n"])
 
 
 def ask(docs: DataFrame) -> DataFrame:
     """``block, key, n``: what each block holds, and how often its training texts do."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, current = _Counts(), None
-
-        def answer() -> pa.RecordBatch:
-            keys, n = counts.take()
-            return pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(keys), current, np.int64)), pa.array(keys.view(np.int64)), pa.array(n)],
-                names=["block", "key", "n"])
-
         for batch in batches:
-            rows = pa.Table.from_batches([batch])
-            for block in dict.fromkeys(batch.column(0).to_pylist()):
-                if current is not None and block != current:
-                    yield answer()
-                current = block
-                own = rows.filter(pa.compute.equal(rows["block"], block))
+            blocks = batch.column(0).to_numpy()
+            # A block's rows follow each other, so it is a slice of the batch, which copies no text.
+            starts = np.flatnonzero(np.append(True, blocks[1:] != blocks[:-1])) if len(blocks) else []
+            for start, end in zip(starts, [*starts[1:], len(blocks)]):
+                if current is not None and blocks[start] != current:
+                    yield from counts.batches(current)
+                    counts = _Counts()
+                current = blocks[start]
+                own = batch.slice(start, end - start)
                 for learn in (True, False):
-                    part = own.filter(pa.compute.equal(own["learn"], learn))
-                    for contents in _groups(part["text"]):
+                    texts = (text for text, kind in zip(own.column(2), own.column(1)) if kind.as_py() == learn)
+                    for contents in _groups(texts):
                         counts.add(context_keys(contents), learn)
                         words, _ = word_keys(contents)
                         counts.add(np.concatenate([words, np.full(len(contents), _END_WORD)]), learn)
         if current is not None:
-            yield answer()
+            yield from counts.batches(current)
 
     return docs.select("block", "learn", "text").mapInArrow(count, "block long, key long, n long")
 
